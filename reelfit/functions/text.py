@@ -33,7 +33,7 @@ FEATURE_SQL = {
 FEATURE_COLUMNS = ("title_len", "title_spaces", "genre_seps", "year")
 
 
-def feature_select_list(prefix: str = "", names=tuple(FEATURE_SQL)) -> str:
+def feature_exprs(prefix: str = "", names=tuple(FEATURE_SQL)) -> list[str]:
     """``expr AS name`` items for a SELECT, over columns qualified by ``prefix``."""
     items = []
     for name in names:
@@ -41,7 +41,12 @@ def feature_select_list(prefix: str = "", names=tuple(FEATURE_SQL)) -> str:
         if prefix:
             expr = expr.replace("title", f"{prefix}.title").replace("genres", f"{prefix}.genres")
         items.append(f"{expr} AS {name}")
-    return ", ".join(items)
+    return items
+
+
+def feature_select_list(prefix: str = "", names=tuple(FEATURE_SQL)) -> str:
+    """The items of :func:`feature_exprs` joined for a SQL select list."""
+    return ", ".join(feature_exprs(prefix, names))
 
 
 def _feature(name: str, title: Column | str, genres: Column | str) -> Column:
@@ -85,4 +90,4 @@ def split_fixed(text: Column | str, parts: int, delimiter: str = FIELD_DELIMITER
 
 def with_item_features(catalogue: DataFrame) -> DataFrame:
     """Add title_len, title_spaces, genre_seps, year and is_multi_genre."""
-    return catalogue.selectExpr("*", feature_select_list())
+    return catalogue.selectExpr("*", *feature_exprs())

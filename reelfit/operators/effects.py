@@ -41,7 +41,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfit.functions.scoring import finalize_prediction_sql
-from reelfit.functions.text import FEATURE_SQL, feature_select_list
+from reelfit.functions.text import FEATURE_SQL, feature_exprs, feature_select_list
 from reelfit.session import write_table
 
 
@@ -89,7 +89,7 @@ def parquet_ref(path: str) -> str:
 def ensure_features(df: DataFrame) -> DataFrame:
     """Add any missing title/genre feature column."""
     missing = [n for n in FEATURE_SQL if n not in df.columns]
-    return df.selectExpr("*", feature_select_list(names=missing)) if missing else df
+    return df.selectExpr("*", *feature_exprs(names=missing)) if missing else df
 
 
 @dataclass
