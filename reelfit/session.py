@@ -9,6 +9,7 @@ a run never overwrites or removes anything it did not create itself.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,8 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Archive contents cross to Python in Arrow batches; bound them by bytes.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
     )
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
@@ -63,8 +66,16 @@ def shared_folder_or_none(spark: SparkSession) -> str | None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder for materialised tables; fails clearly when unset."""
+    """The shared folder for materialised tables.
+
+    On a cluster it must be set (``spark.checkpoint.dir``).  A session with a
+    local master and no setting gets a new folder of its own, since all its
+    executors share the one machine.
+    """
     folder = shared_folder_or_none(spark)
+    if not folder and spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="reelfit-")
+        spark.conf.set(CHECKPOINT_CONF, folder)
     if not folder:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir to a location every executor can reach"
