@@ -24,6 +24,7 @@ from reelfit.sources.archives import (
     upload_flags,
 )
 from reelfit.sources.lines import (
+    outcome,
     MOVIE_LINE_COLUMNS,
     QUARANTINE_COLUMNS,
     RATING_LINE_COLUMNS,
@@ -31,12 +32,9 @@ from reelfit.sources.lines import (
 )
 from reelfit.sources.tables import RATING_COLUMNS, read_table, read_usable_ratings
 
-OUTCOME = F.when(F.col("reason").isNull(), "typed").otherwise("quarantine")
-
-
 def write_parsed(parsed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Write parsed lines partitioned by outcome; return (typed, quarantine) read back."""
-    table = write_table(parsed.withColumn("outcome", OUTCOME), path, partition_by=["outcome"])
+    table = write_table(parsed.withColumn("outcome", outcome()), path, partition_by=["outcome"])
     return table.filter(F.col("outcome") == "typed"), table.filter(F.col("outcome") == "quarantine")
 
 

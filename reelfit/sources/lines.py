@@ -97,6 +97,11 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def outcome() -> Column:
+    """'typed' for a line that parsed, 'quarantine' for one that did not."""
+    return F.when(F.col("reason").isNull(), "typed").otherwise("quarantine")
+
+
 def typed_rows(parsed: DataFrame, kind: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """The lines that parsed, with the typed columns of ``kind``."""
     cols = RATING_LINE_COLUMNS if kind == "ratings" else MOVIE_LINE_COLUMNS

@@ -21,12 +21,9 @@ from reelfit.sources.archives import (
     is_top_member,
     member_lines,
 )
-from reelfit.sources.lines import QUARANTINE_COLUMNS, RATING_LINE_COLUMNS, parse_lines
+from reelfit.sources.lines import outcome, QUARANTINE_COLUMNS, RATING_LINE_COLUMNS, parse_lines
 from reelfit.streaming.common import read_batches, run_until_caught_up, table_stream, write_batch
 
-OUTCOME = F.when(F.col("reason").isNull(), "typed").otherwise("quarantine")
-
-
 def run_archive_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int = 1
 ) -> None:
@@ -42,7 +39,7 @@ def run_archive_stream(
         write_batch(uploads.join(readable, "archive_id", "left"), f"{out_dir}/uploads", batch_id)
         lines = member_lines(members.filter(is_top_member(F.col("member"), RATING_MEMBER)))
         parsed = parse_lines(lines.select("archive_id", "file_name", "line_no", "line"), "ratings")
-        write_batch(parsed.withColumn("outcome", OUTCOME), f"{out_dir}/parsed", batch_id, ["outcome"])
+        write_batch(parsed.withColumn("outcome", outcome()), f"{out_dir}/parsed", batch_id, ["outcome"])
 
     run_until_caught_up(archives, handle, checkpoint)
 

@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.session import run_folder
-from reelfit.sources.lines import QUARANTINE_COLUMNS, RATING_LINE_COLUMNS, parse_lines
+from reelfit.sources.lines import outcome, QUARANTINE_COLUMNS, RATING_LINE_COLUMNS, parse_lines
 from reelfit.streaming.common import read_batches, run_until_caught_up, table_stream, write_batch
 
-OUTCOME = F.when(F.col("reason").isNull(), "typed").otherwise("quarantine")
-
-
 def run_rating_lines_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int = 1
 ) -> None:
@@ -20,7 +17,7 @@ def run_rating_lines_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch.select("file_name", "line_no", "line"), "ratings")
-        write_batch(parsed.withColumn("outcome", OUTCOME), f"{out_dir}/lines", batch_id, ["outcome"])
+        write_batch(parsed.withColumn("outcome", outcome()), f"{out_dir}/lines", batch_id, ["outcome"])
 
     run_until_caught_up(lines, handle, checkpoint)
 
