@@ -19,14 +19,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelfit.sources.tables import table_path
-
 
 def table_stream(
     spark: SparkSession, landing_dir: str, name: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
     """A stream of the Parquet files named ``<name>*.parquet`` in ``landing_dir``."""
-    schema: StructType = spark.read.parquet(table_path(landing_dir, name)).schema
+    schema: StructType = (
+        spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(landing_dir.rstrip("/")).schema
+    )
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
