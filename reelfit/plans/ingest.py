@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfit.operators.merge import upsert_latest
+from reelfit.operators.merge import merge_rating_pairs, upsert_latest
 from reelfit.session import run_folder, write_table
 from reelfit.sources.archives import (
     CATALOGUE_MEMBER,
@@ -32,6 +32,7 @@ from reelfit.sources.lines import (
 )
 from reelfit.sources.tables import RATING_COLUMNS, read_table, read_usable_ratings
 
+
 def write_parsed(parsed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Write parsed lines partitioned by outcome; return (typed, quarantine) read back."""
     table = write_table(parsed.withColumn("outcome", outcome()), path, partition_by=["outcome"])
@@ -86,11 +87,7 @@ def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = run_folder(spark, "latest_pair")
     rows = read_usable_ratings(spark, data_dir).filter(F.col("ts").isNotNull())
-    counts = rows.groupBy("user_id", "item_id").agg(
-        F.max(F.struct("ts", "rating")).alias("__best"), F.count(F.lit(1)).alias("n_rows")
-    )
-    merged = counts.select("user_id", "item_id", "__best.rating", "__best.ts", "n_rows")
-    return write_table(merged, f"{work}/latest")
+    return write_table(merge_rating_pairs(None, rows), f"{work}/latest")
 
 
 # ------------------------------------------------------------------ archives

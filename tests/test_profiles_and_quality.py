@@ -45,3 +45,15 @@ def test_quality_gate_flags_counts_over_limits(spark):
     assert counts["total"] > 0 and set(counts) == set(quality.QUALITY_CHECKS)
     with pytest.raises(quality.QualityGateError):
         quality.gate_quality(report, {"exact_repeat": 0})
+
+
+def test_pair_upsert_in_two_deliveries_equals_one(spark):
+    from pyspark.sql import functions as F
+
+    from reelfit.operators.merge import merge_rating_pairs
+    from reelfit.sources.tables import read_usable_ratings
+
+    rows = read_usable_ratings(spark, data_dir("odd")).filter(F.col("ts").isNotNull())
+    early, late = rows.filter(F.col("ts") < 1100000000), rows.filter(F.col("ts") >= 1100000000)
+    twice = merge_rating_pairs(merge_rating_pairs(None, late), early)
+    assert_same(rows_of(twice), rows_of(merge_rating_pairs(None, rows)))
