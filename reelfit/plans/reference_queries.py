@@ -90,21 +90,21 @@ SELECT 'title_spaces' AS curve, title_spaces AS key, effect, n FROM e_title_spac
 UNION ALL SELECT 'genre_seps', genre_seps, effect, n FROM e_genre_seps
 """
 
-# Every training row with the prefix sums of the model, raw and final predictions.
-SCORED_CTE = EFFECT_CHAIN_CTE + """,
+# Scoring of the rows of a CTE named {rows}: prefix sums, raw and final predictions.
+SCORING_TEMPLATE = """
 parts AS (
-  SELECT t.*, mu.mu AS c0,
+  SELECT {rows}.*, mu.mu AS c0,
          coalesce(ei.effect, 0) AS c1, coalesce(eu.effect, 0) AS c2, coalesce(ey.effect, 0) AS c3,
          coalesce(es.effect, 0) AS c4, coalesce(eg.effect, 0) AS c5, coalesce(el.effect, 0) AS c6,
-         CASE WHEN t.is_multi_genre THEN coalesce(en.effect, 0) ELSE 0 END AS c7
-  FROM t CROSS JOIN mu
-  LEFT JOIN e_item ei ON t.item_id = ei.item_id
-  LEFT JOIN e_user eu ON t.user_id = eu.user_id
-  LEFT JOIN e_year ey ON t.year IS NOT DISTINCT FROM ey.year
-  LEFT JOIN e_title_spaces es ON t.title_spaces IS NOT DISTINCT FROM es.title_spaces
-  LEFT JOIN e_genre_seps eg ON t.genre_seps IS NOT DISTINCT FROM eg.genre_seps
-  LEFT JOIN e_title_len el ON t.title_len IS NOT DISTINCT FROM el.title_len
-  LEFT JOIN e_genres en ON t.genres IS NOT DISTINCT FROM en.genres
+         CASE WHEN {rows}.is_multi_genre THEN coalesce(en.effect, 0) ELSE 0 END AS c7
+  FROM {rows} CROSS JOIN mu
+  LEFT JOIN e_item ei ON {rows}.item_id = ei.item_id
+  LEFT JOIN e_user eu ON {rows}.user_id = eu.user_id
+  LEFT JOIN e_year ey ON {rows}.year IS NOT DISTINCT FROM ey.year
+  LEFT JOIN e_title_spaces es ON {rows}.title_spaces IS NOT DISTINCT FROM es.title_spaces
+  LEFT JOIN e_genre_seps eg ON {rows}.genre_seps IS NOT DISTINCT FROM eg.genre_seps
+  LEFT JOIN e_title_len el ON {rows}.title_len IS NOT DISTINCT FROM el.title_len
+  LEFT JOIN e_genres en ON {rows}.genres IS NOT DISTINCT FROM en.genres
 ),
 pre AS (
   SELECT *, c0 + c1 AS pred_1, c0 + c1 + c2 AS pred_2, c0 + c1 + c2 + c3 AS pred_3,
@@ -121,32 +121,40 @@ scored AS (
 )
 """
 
-SCORE_FINAL_PREDICTIONS_SQL = SCORED_CTE + """
-SELECT user_id, item_id, rating, ts, title, genres, raw, pred FROM scored
-"""
-
-PREDICT_ADDITIVE_SQL = SCORED_CTE + """
-SELECT user_id, item_id, rating, ts, pred_1, pred_2, pred_3, pred_4, pred_5, pred_6 FROM scored
-"""
+# Every training row with the prefix sums of the model, raw and final predictions.
+SCORED_CTE = EFFECT_CHAIN_CTE + "," + SCORING_TEMPLATE.format(rows="t")
 
-IN_SAMPLE_LADDER_SQL = SCORED_CTE + """,
+# The RMSE of the mean, the six prefixes and the final model over the scored rows.
+LADDER_SELECT = """,
 ms AS (
   SELECT sqrt(avg(power(rating - c0, 2))) AS m0, sqrt(avg(power(rating - pred_1, 2))) AS m1,
          sqrt(avg(power(rating - pred_2, 2))) AS m2, sqrt(avg(power(rating - pred_3, 2))) AS m3,
          sqrt(avg(power(rating - pred_4, 2))) AS m4, sqrt(avg(power(rating - pred_5, 2))) AS m5,
          sqrt(avg(power(rating - pred_6, 2))) AS m6, sqrt(avg(power(rating - pred, 2))) AS m7
   FROM scored
+),
+ladder AS (
+  SELECT 1 AS step, 'mean' AS method, m0 AS rmse FROM ms
+  UNION ALL SELECT 2, '+item', m1 FROM ms
+  UNION ALL SELECT 3, '+user', m2 FROM ms
+  UNION ALL SELECT 4, '+year', m3 FROM ms
+  UNION ALL SELECT 5, '+title_spaces', m4 FROM ms
+  UNION ALL SELECT 6, '+genre_seps', m5 FROM ms
+  UNION ALL SELECT 7, '+title_len', m6 FROM ms
+  UNION ALL SELECT 8, 'final', m7 FROM ms
 )
-SELECT 1 AS step, 'mean' AS method, m0 AS rmse FROM ms
-UNION ALL SELECT 2, '+item', m1 FROM ms
-UNION ALL SELECT 3, '+user', m2 FROM ms
-UNION ALL SELECT 4, '+year', m3 FROM ms
-UNION ALL SELECT 5, '+title_spaces', m4 FROM ms
-UNION ALL SELECT 6, '+genre_seps', m5 FROM ms
-UNION ALL SELECT 7, '+title_len', m6 FROM ms
-UNION ALL SELECT 8, 'final', m7 FROM ms
 """
 
+SCORE_FINAL_PREDICTIONS_SQL = SCORED_CTE + """
+SELECT user_id, item_id, rating, ts, title, genres, raw, pred FROM scored
+"""
+
+PREDICT_ADDITIVE_SQL = SCORED_CTE + """
+SELECT user_id, item_id, rating, ts, pred_1, pred_2, pred_3, pred_4, pred_5, pred_6 FROM scored
+"""
+
+IN_SAMPLE_LADDER_SQL = SCORED_CTE + LADDER_SELECT + "SELECT step, method, rmse FROM ladder"
+
 PREDICTION_RANGE_AUDIT_SQL = SCORED_CTE + """
 SELECT count(*) AS n_rows, min(raw) AS min_raw, max(raw) AS max_raw,
        count(*) FILTER (WHERE raw > 5) AS n_above,
@@ -314,3 +322,19 @@ WITH t AS ({INGEST_MOVIE_LINES_SQL}),
 w AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY file_name DESC, line_no DESC) AS k FROM t)
 SELECT file_name, line_no, item_id, title, genres FROM w WHERE k = 1
 """
+
+# The ladder of a model fitted on ratings before 2009 and scored on 2009 ratings, after repair.
+TIME_HOLDOUT_LADDER_SQL = (
+    EFFECT_CHAIN_CTE.replace(
+        f"WITH u AS ({USABLE_RATINGS_SQL})",
+        f"WITH u AS (SELECT user_id, item_id, rating, ts FROM ({COLD_START_REPAIR_SQL}) WHERE split = 'train')",
+    )
+    + f""",
+hu AS (SELECT user_id, item_id, rating, ts FROM ({COLD_START_REPAIR_SQL}) WHERE split = 'holdout'),
+h AS (SELECT hu.user_id, hu.item_id, hu.rating, hu.ts, m.title, m.genres, m.title_len,
+             m.title_spaces, m.genre_seps, m.year, m.is_multi_genre
+      FROM hu LEFT JOIN m ON hu.item_id = m.item_id),"""
+    + SCORING_TEMPLATE.format(rows="h")
+    + LADDER_SELECT
+    + "SELECT step, method, 'holdout' AS split, rmse FROM ladder"
+)

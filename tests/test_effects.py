@@ -47,3 +47,8 @@ def test_in_sample_ladder_does_not_rise_early(spark):
     ladder = sorted(rows_of(modelling.in_sample_ladder(spark, data_dir("sf0.001"))))
     assert [r[1] for r in ladder][:3] == ["mean", "+item", "+user"]
     assert ladder[0][2] >= ladder[1][2] >= ladder[2][2]
+
+
+def test_time_holdout_ladder_matches_sql(spark):
+    folder = data_dir("odd")
+    assert_same(rows_of(modelling.time_holdout_ladder(spark, folder)), duck(folder, sql.TIME_HOLDOUT_LADDER_SQL))
