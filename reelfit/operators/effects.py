@@ -14,7 +14,8 @@ null key value forms one group of its own.
 Fitting reads the training rows in three passes, whatever the number of
 catalogue effects:
 
-1. one aggregate per item gives ``mu`` and the item effect;
+1. one aggregate per item (row count and rating sum) gives ``mu`` and the
+   item effect;
 2. the item effect is looked up per row and one aggregate per user gives the
    user effect;
 3. the user effect is looked up per row and one aggregate per
@@ -39,6 +40,7 @@ import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelfit.functions.scoring import finalize_prediction_sql
 from reelfit.functions.text import FEATURE_SQL, feature_exprs, feature_select_list
@@ -209,7 +211,15 @@ def fit_effects(
     item_e, *rest = effects
     item = item_e.key
 
-    totals = spark.sql("SELECT count(*) AS n, sum(rating) AS s FROM {t}", t=training).first()
+    # Pass 1: count and rating sum per item.  mu and the item effect both
+    # follow from this small table, so the rows are read once for both.
+    sums = write_table(
+        spark.sql(
+            f"SELECT {item}, count(*) AS n, sum(rating) AS s FROM {{t}} GROUP BY {item}", t=training
+        ),
+        f"{path}/_item_sums",
+    )
+    totals = sums.agg(F.sum("n").alias("n"), F.sum("s").alias("s")).first()
     n_rows = int(totals["n"] or 0)
     mu = float(totals["s"] / totals["n"]) if n_rows else 0.0
     model = EffectsModel(path, mu, n_rows, tuple(effects))
@@ -218,12 +228,12 @@ def fit_effects(
     def store(name: str, query: str, **frames) -> None:
         model.tables[name] = write_table(spark.sql(query, **frames), model.table_path(name))
 
-    # Pass 1: item effect = mean rating of the item minus mu.
+    # Item effect = mean rating of the item minus mu.
     store(
         item_e.name,
-        f"""SELECT {item}, sum(rating) / count(*) - {MU} AS effect, count(*) AS n
-            FROM {{t}} GROUP BY {item} HAVING count(*) > {item_e.more_than}""",
-        t=training,
+        f"""SELECT {item}, s / n - {MU} AS effect, n
+            FROM {{sums}} WHERE n > {item_e.more_than}""",
+        sums=sums,
     )
     if rest:
         user_e, *feature_effects = rest
