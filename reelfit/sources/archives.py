@@ -21,10 +21,6 @@ partially before any shuffle.
 
 from __future__ import annotations
 
-import io
-import zipfile
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,31 +39,20 @@ def read_archives(spark, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "archives").select(*ARCHIVE_COLUMNS)
 
 
-def open_members(content: bytes | None) -> list[tuple[str, str]] | None:
-    """(member path, UTF-8 text) of every file in a zip; None when it cannot be read."""
-    if content is None:
-        return None
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            members = []
-            for info in archive.infolist():
-                if info.is_dir():
-                    continue
-                raw = archive.read(info.filename)
-                members.append((info.filename, raw.decode("utf-8", errors="replace")))
-            return members
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError,
-            NotImplementedError, RuntimeError):
-        return None
-
-
-def _member_batches(batches):
-    """mapInArrow body: one output row per member, or one marker row per archive.
-
-    An archive that cannot be opened gives a row with readable false, and one
+def member_reader():
+    """Build the ``mapInArrow`` body that opens archives.
+
+    The body emits one row per member, or one marker row per archive: an
+    archive that cannot be opened gives a row with readable false, and one
     that opens but holds no file a row with readable true; both have a null
-    member.
+    member.  It is built inside this function so that Spark ships it to the
+    executors by value; they need pyarrow, not this package.
     """
+    import io
+    import zipfile
+
+    import pyarrow as pa
+
     schema = pa.schema(
         [
             ("archive_id", pa.int64()),
@@ -77,23 +62,43 @@ def _member_batches(batches):
             ("text", pa.string()),
         ]
     )
-    for batch in batches:
-        ids = batch.column("archive_id").to_pylist()
-        names = batch.column("file_name").to_pylist()
-        contents = batch.column("content")
-        for i, archive_id in enumerate(ids):
-            members = open_members(contents[i].as_py())
-            readable = members is not None
-            members = members or [(None, None)]
-            rows = {
-                "archive_id": [archive_id] * len(members),
-                "file_name": [names[i]] * len(members),
-                "readable": [readable] * len(members),
-                "member": [m for m, _ in members],
-                "text": [t for _, t in members],
-            }
-            # One archive per output batch bounds memory by the largest archive.
-            yield pa.RecordBatch.from_pydict(rows, schema=schema)
+    failures = (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError,
+                NotImplementedError, RuntimeError)
+
+    def open_members(content):
+        """(member path, UTF-8 text) of every file in a zip; None when it cannot be read."""
+        if content is None:
+            return None
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                return [
+                    (info.filename, archive.read(info.filename).decode("utf-8", errors="replace"))
+                    for info in archive.infolist()
+                    if not info.is_dir()
+                ]
+        except failures:
+            return None
+
+    def read(batches):
+        for batch in batches:
+            ids = batch.column("archive_id").to_pylist()
+            names = batch.column("file_name").to_pylist()
+            contents = batch.column("content")
+            for i, archive_id in enumerate(ids):
+                members = open_members(contents[i].as_py())
+                readable = members is not None
+                members = members or [(None, None)]
+                rows = {
+                    "archive_id": [archive_id] * len(members),
+                    "file_name": [names[i]] * len(members),
+                    "readable": [readable] * len(members),
+                    "member": [m for m, _ in members],
+                    "text": [t for _, t in members],
+                }
+                # One archive per output batch bounds memory by the largest archive.
+                yield pa.RecordBatch.from_pydict(rows, schema=schema)
+
+    return read
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
@@ -103,7 +108,7 @@ def archive_members(archives: DataFrame) -> DataFrame:
     with a null member (readable false or true).
     """
     return archives.select("archive_id", "file_name", "content").mapInArrow(
-        _member_batches, MEMBER_SCHEMA
+        member_reader(), MEMBER_SCHEMA
     )
 
 
