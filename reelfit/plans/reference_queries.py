@@ -338,3 +338,24 @@ h AS (SELECT hu.user_id, hu.item_id, hu.rating, hu.ts, m.title, m.genres, m.titl
     + LADDER_SELECT
     + "SELECT step, method, 'holdout' AS split, rmse FROM ladder"
 )
+
+# Rating lines that do not parse, with the first reason that applies.
+RATING_LINES_QUARANTINE_SQL = """
+WITH l AS (SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM rating_lines),
+p AS (SELECT *, string_split(text, '::') AS f FROM l),
+q AS (SELECT file_name, line_no, line, text, len(f) AS k, trim(f[1]) AS a, trim(f[2]) AS b,
+             trim(f[3]) AS c, trim(f[4]) AS d FROM p),
+r AS (
+  SELECT *, CASE
+    WHEN text = '' THEN 'empty'
+    WHEN k <> 4 THEN 'field_count'
+    WHEN NOT regexp_matches(a, '^[0-9]+$') OR TRY_CAST(a AS BIGINT) IS NULL THEN 'bad_user'
+    WHEN NOT regexp_matches(b, '^[0-9]+$') OR TRY_CAST(b AS BIGINT) IS NULL THEN 'bad_item'
+    WHEN NOT regexp_matches(c, '^([0-9]+\\.?[0-9]*|\\.[0-9]+)$') THEN 'bad_rating'
+    WHEN TRY_CAST(c AS DOUBLE) NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) THEN 'off_scale'
+    WHEN NOT regexp_matches(d, '^[0-9]+$') OR TRY_CAST(d AS BIGINT) IS NULL THEN 'bad_ts'
+  END AS reason
+  FROM q
+)
+SELECT file_name, line_no, line, reason FROM r WHERE reason IS NOT NULL
+"""

@@ -57,3 +57,10 @@ def test_pair_upsert_in_two_deliveries_equals_one(spark):
     early, late = rows.filter(F.col("ts") < 1100000000), rows.filter(F.col("ts") >= 1100000000)
     twice = merge_rating_pairs(merge_rating_pairs(None, late), early)
     assert_same(rows_of(twice), rows_of(merge_rating_pairs(None, rows)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rating_line_quarantine_matches_sql(spark, folder):
+    path = data_dir(folder)
+    assert_same(rows_of(ingest.rating_lines_quarantine(spark, path)), duck(path, sql.RATING_LINES_QUARANTINE_SQL))
+    assert_same(rows_of(ingest.ingest_rating_lines(spark, path)), duck(path, sql.INGEST_RATING_LINES_SQL))
