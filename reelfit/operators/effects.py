@@ -11,6 +11,19 @@ users with more than three rows), then features of the catalogue row (release
 year, title spaces, genre separators, title length, whole genre string).  A
 null key value forms one group of its own.
 
+Missing effects (a user with too few rows, a key value never seen) are handled
+in one of two modes:
+
+* ``"zero"`` (the default): a missing effect counts 0, in fitting and in
+  every prediction.
+* ``"propagate"``: the behaviour of the original analysis, kept to measure
+  what it costs.  A group whose rows include one with a missing earlier
+  effect gets a missing effect itself, and so do later groups that such rows
+  reach.  At scoring, the two-effect prediction and the final prediction
+  count missing effects as 0, while the one-effect prediction and the
+  three- to six-effect predictions are missing; a missing gate makes the
+  final prediction missing.
+
 Fitting reads the training rows in three passes, whatever the number of
 catalogue effects:
 
@@ -75,6 +88,11 @@ STANDARD_EFFECTS: tuple[Effect, ...] = (
     Effect("genres", "genres", gate="is_multi_genre"),
 )
 
+MISSING_MODES = ("zero", "propagate")
+# Under "propagate", the prefix predictions (by number of effects) that still
+# count a missing effect as 0; the final prediction always does.
+GUARDED_PREFIXES = (2,)
+
 # Labels of the ladder steps: the mean, then each prefix of the unclamped sum.
 PREFIX_METHODS = ("mean", "+item", "+user", "+year", "+title_spaces", "+genre_seps", "+title_len")
 
@@ -106,13 +124,19 @@ class EffectsModel:
     n_rows: int
     effects: tuple[Effect, ...]
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    missing: str = "zero"
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
 
     # ----------------------------------------------------------------- storage
     def save_meta(self, spark: SparkSession) -> None:
-        meta = {"mu": self.mu, "n_rows": self.n_rows, "effects": [e.__dict__ for e in self.effects]}
+        meta = {
+            "mu": self.mu,
+            "n_rows": self.n_rows,
+            "effects": [e.__dict__ for e in self.effects],
+            "missing": self.missing,
+        }
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
             "overwrite"
         ).text(f"{self.path}/meta")
@@ -122,7 +146,7 @@ class EffectsModel:
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         effects = tuple(Effect(**e) for e in meta["effects"])
         tables = {e.name: spark.read.parquet(f"{path}/{e.name}") for e in effects}
-        return cls(path, meta["mu"], meta["n_rows"], effects, tables)
+        return cls(path, meta["mu"], meta["n_rows"], effects, tables, meta.get("missing", "zero"))
 
     # ----------------------------------------------------------------- output
     def long_table(self) -> DataFrame:
@@ -140,28 +164,32 @@ class EffectsModel:
         return spark.sql(" UNION ALL ".join(parts))
 
     # ----------------------------------------------------------------- scoring
-    def score(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    def score(self, df: DataFrame, keep: list[str] | None = None, missing: str | None = None) -> DataFrame:
         """Add pred_1..pred_6 (prefix sums, unclamped), raw and pred (final).
 
-        ``df`` needs user_id, item_id, title and genres.  A key value the model
-        has not seen contributes 0, as does a null gate.  Item-side effects are
-        resolved once per distinct (item, title, genres) of ``df`` and attached
-        with one lookup; the user effect is a second lookup.
+        ``df`` needs user_id, item_id, title and genres.  ``missing`` defaults
+        to the mode the model was fitted with (see the module notes); under
+        "zero" a key value the model has not seen contributes 0, as does a
+        null gate.  Item-side effects are resolved once per distinct (item,
+        title, genres) of ``df`` and attached with one lookup; the user effect
+        is a second lookup.
         """
+        mode = missing or self.missing
+        if mode not in MISSING_MODES:
+            raise ValueError(f"missing must be one of {MISSING_MODES}, not {mode!r}")
         item_e, user_e, *feature_effects = self.effects
         keep = list(df.columns) if keep is None else keep
-        joins, comps = [], []
+        joins, side_cols = [], []
         for i, e in enumerate(feature_effects):
             joins.append(
                 f"LEFT JOIN {parquet_ref(self.table_path(e.name))} f{i} ON s.{e.key} <=> f{i}.{e.key}"
             )
-            comp = f"coalesce(f{i}.effect, 0D)"
+            side_cols.append(f"f{i}.effect AS e_{e.name}")
             if e.gate:
-                comp = f"CASE WHEN s.{e.gate} THEN {comp} ELSE 0D END"
-            comps.append(f"{comp} AS c_{e.name}")
+                side_cols.append(f"s.{e.gate} AS g_{e.name}")
         side = f"""
-            SELECT s.{item_e.key}, s.title, s.genres,
-                   coalesce(it.effect, 0D) AS c_{item_e.name}, {", ".join(comps)}
+            SELECT s.{item_e.key}, s.title, s.genres, it.effect AS e_{item_e.name}
+                   {"".join(", " + c for c in side_cols)}
             FROM (SELECT {item_e.key}, title, genres, {feature_select_list()}
                   FROM (SELECT DISTINCT {item_e.key}, title, genres FROM {{df}})) s
             LEFT JOIN {parquet_ref(self.table_path(item_e.name))} it
@@ -169,14 +197,22 @@ class EffectsModel:
             {" ".join(joins)}
         """
         ordered = [item_e, user_e, *feature_effects]
-        terms, preds = [sql_double(self.mu)], []
-        for k, e in enumerate(ordered[:-1], start=1):
-            src = "u" if e is user_e else "side"
-            col = "effect" if e is user_e else f"c_{e.name}"
-            terms.append(f"coalesce({src}.{col}, 0D)")
-            preds.append(f"{' + '.join(terms)} AS pred_{k}")
-        last = ordered[-1]
-        raw = f"{' + '.join(terms)} + coalesce(side.c_{last.name}, 0D)"
+        value = {e.name: ("u.effect" if e is user_e else f"side.e_{e.name}") for e in ordered}
+
+        def term(e: Effect, guarded: bool, final: bool = False) -> str:
+            v = f"coalesce({value[e.name]}, 0D)" if guarded else value[e.name]
+            if final and e.gate:
+                gate = f"side.g_{e.name}"
+                on_null = "0D" if mode == "zero" else "CAST(NULL AS DOUBLE)"
+                return f"CASE WHEN {gate} IS NULL THEN {on_null} WHEN {gate} THEN {v} ELSE 0D END"
+            return v
+
+        mu = sql_double(self.mu)
+        preds = []
+        for k in range(1, len(ordered)):
+            guarded = mode == "zero" or k in GUARDED_PREFIXES
+            preds.append(f"{' + '.join([mu, *(term(e, guarded) for e in ordered[:k])])} AS pred_{k}")
+        raw = " + ".join([mu, *(term(e, True, final=True) for e in ordered)])
         keep_sql = ", ".join(f"d.{c}" for c in keep)
         query = f"""
             WITH side AS ({side}),
@@ -198,14 +234,18 @@ def fit_effects(
     training: DataFrame,
     path: str,
     effects: tuple[Effect, ...] = STANDARD_EFFECTS,
+    missing: str = "zero",
 ) -> EffectsModel:
     """Fit mu and the sequential effects on ``training`` and store them at ``path``.
 
     ``effects[0]`` must be keyed by the item column and ``effects[1]`` by the
     user column; every later key must be a feature of the catalogue row (a
     function of title and genres), which ``training`` carries or which is
-    derived here.  Missing earlier effects count 0.
+    derived here.  ``missing`` says how missing earlier effects count (see
+    the module notes).
     """
+    if missing not in MISSING_MODES:
+        raise ValueError(f"missing must be one of {MISSING_MODES}, not {missing!r}")
     spark = training.sparkSession
     training = ensure_features(training)
     item_e, *rest = effects
@@ -222,7 +262,7 @@ def fit_effects(
     totals = sums.agg(F.sum("n").alias("n"), F.sum("s").alias("s")).first()
     n_rows = int(totals["n"] or 0)
     mu = float(totals["s"] / totals["n"]) if n_rows else 0.0
-    model = EffectsModel(path, mu, n_rows, tuple(effects))
+    model = EffectsModel(path, mu, n_rows, tuple(effects), missing=missing)
     MU = sql_double(mu)
 
     def store(name: str, query: str, **frames) -> None:
@@ -240,37 +280,43 @@ def fit_effects(
         user = user_e.key
         item_ref = parquet_ref(model.table_path(item_e.name))
         # Pass 2: user effect on the residual after mu and the item effect.
+        user_mean = f"sum(t.rating - {MU} - coalesce(i.effect, 0D)) / count(*)"
+        if missing == "propagate":
+            user_mean = f"CASE WHEN count(i.effect) = count(*) THEN {user_mean} END"
         store(
             user_e.name,
-            f"""SELECT t.{user}, sum(t.rating - {MU} - coalesce(i.effect, 0D)) / count(*) AS effect,
+            f"""SELECT t.{user}, {user_mean} AS effect,
                        count(*) AS n
                 FROM {{t}} t LEFT JOIN {item_ref} i ON t.{item} = i.{item}
                 GROUP BY t.{user} HAVING count(*) > {user_e.more_than}""",
             t=training,
         )
         if feature_effects:
-            _fit_feature_effects(spark, model, training, item_e, user_e, feature_effects, MU)
+            _fit_feature_effects(spark, model, training, item_e, user_e, feature_effects, MU, missing)
     model.save_meta(spark)
     return model
 
 
-def _fit_feature_effects(spark, model, training, item_e, user_e, feature_effects, MU) -> None:
+def _fit_feature_effects(spark, model, training, item_e, user_e, feature_effects, MU, missing) -> None:
     item, user = item_e.key, user_e.key
     keys = [e.key for e in feature_effects]
     item_ref = parquet_ref(model.table_path(item_e.name))
     user_ref = parquet_ref(model.table_path(user_e.name))
-    # Pass 3: residual sums per distinct feature combination.
+    # Pass 3: residual sums per distinct feature combination, with the number
+    # of rows whose item or user effect is missing.
     rollup_path = f"{model.path}/_rollup"
     write_table(
         spark.sql(
             f"""WITH per_item AS (
                   SELECT t.{item}, {", ".join("t." + k for k in keys)}, count(*) AS w,
-                         sum(t.rating) AS s_rating, sum(coalesce(u.effect, 0D)) AS s_user
+                         sum(t.rating) AS s_rating, sum(coalesce(u.effect, 0D)) AS s_user,
+                         count_if(u.effect IS NULL) AS w_no_user
                   FROM {{t}} t LEFT JOIN {user_ref} u ON t.{user} = u.{user}
                   GROUP BY t.{item}, {", ".join("t." + k for k in keys)}
                 )
                 SELECT {", ".join("p." + k for k in keys)}, sum(p.w) AS w,
-                       sum(p.s_rating - p.w * ({MU} + coalesce(i.effect, 0D)) - p.s_user) AS res
+                       sum(p.s_rating - p.w * ({MU} + coalesce(i.effect, 0D)) - p.s_user) AS res,
+                       sum(CASE WHEN i.effect IS NULL THEN p.w ELSE p.w_no_user END) AS w_missing
                 FROM per_item p LEFT JOIN {item_ref} i ON p.{item} = i.{item}
                 GROUP BY {", ".join("p." + k for k in keys)}""",
             t=training,
@@ -279,14 +325,22 @@ def _fit_feature_effects(spark, model, training, item_e, user_e, feature_effects
     )
     fitted: list[Effect] = []
     for e in feature_effects:
-        joins, adjust = [], ["0D"]
+        joins, adjust, absent = [], ["0D"], ["false"]
         for j, prev in enumerate(fitted):
             joins.append(
                 f"LEFT JOIN {parquet_ref(model.table_path(prev.name))} e{j} ON r.{prev.key} <=> e{j}.{prev.key}"
             )
             adjust.append(f"coalesce(e{j}.effect, 0D)")
+            absent.append(f"e{j}.effect IS NULL")
+        mean = f"sum(r.res - r.w * ({' + '.join(adjust)})) / sum(r.w)"
+        if missing == "propagate":
+            # A group is missing when any of its rows lacks an earlier effect.
+            mean = (
+                f"CASE WHEN sum(r.w_missing) = 0 AND count_if({' OR '.join(absent)}) = 0 "
+                f"THEN {mean} END"
+            )
         query = f"""
-            SELECT r.{e.key}, sum(r.res - r.w * ({" + ".join(adjust)})) / sum(r.w) AS effect,
+            SELECT r.{e.key}, {mean} AS effect,
                    sum(r.w) AS n
             FROM {parquet_ref(rollup_path)} r {" ".join(joins)}
             GROUP BY r.{e.key} HAVING sum(r.w) > {e.more_than}

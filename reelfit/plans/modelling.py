@@ -88,10 +88,12 @@ def fit_effects_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_on_training_rows(spark, data_dir).long_table()
 
 
-def _scored_training_rows(spark: SparkSession, data_dir: str) -> tuple[EffectsModel, DataFrame]:
+def _scored_training_rows(
+    spark: SparkSession, data_dir: str, missing: str = "zero"
+) -> tuple[EffectsModel, DataFrame]:
     work = run_folder(spark, "score")
     rows = written_training_rows(spark, data_dir, work)
-    model = fit_effects(rows, f"{work}/model")
+    model = fit_effects(rows, f"{work}/model", missing=missing)
     scored = write_table(model.score(rows, keep=SCORE_KEEP), f"{work}/scored")
     return model, scored
 
@@ -110,9 +112,9 @@ def predict_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def in_sample_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+def in_sample_ladder(spark: SparkSession, data_dir: str, missing: str = "zero") -> DataFrame:
     """RMSE of the mean, the six prefixes and the final model on the training rows."""
-    model, scored = _scored_training_rows(spark, data_dir)
+    model, scored = _scored_training_rows(spark, data_dir, missing)
     metrics = rmse_by_group(scored, model.mu)
     plan = [(f"m{k}", None) for k in range(7)] + [("final", None)]
     rows = [(s, m, None, v) for s, m, _, v in ladder_rows(metrics, plan)]
@@ -150,11 +152,11 @@ def effect_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------- held-out ladders
-def _split_and_fit(spark: SparkSession, data_dir: str, seed: int = 1):
+def _split_and_fit(spark: SparkSession, data_dir: str, seed: int = 1, missing: str = "zero"):
     work = run_folder(spark, "ladder")
     rows = written_training_rows(spark, data_dir, work)
     split = build_three_way_split(rows, f"{work}/split", seed=seed)
-    model = fit_effects(split.filter(F.col("split") == "train"), f"{work}/model")
+    model = fit_effects(split.filter(F.col("split") == "train"), f"{work}/model", missing=missing)
     return work, split, model
 
 
@@ -168,8 +170,8 @@ AS_WRITTEN_PLAN = (
 )
 
 
-def _ladder(spark: SparkSession, data_dir: str, plan, splits: list[str]) -> DataFrame:
-    work, split, model = _split_and_fit(spark, data_dir)
+def _ladder(spark: SparkSession, data_dir: str, plan, splits: list[str], missing: str = "zero") -> DataFrame:
+    work, split, model = _split_and_fit(spark, data_dir, missing=missing)
     scored = model.score(split.filter(F.col("split").isin(*splits)), keep=[*SCORE_KEEP, "split"])
     metrics = rmse_by_group(scored, model.mu, "split")
     table = ladder_frame(spark, ladder_rows(metrics, plan))
@@ -186,6 +188,23 @@ def model_ladder_in_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ladder(spark, data_dir, AS_WRITTEN_PLAN, ["test", "train", "validation"])
 
 
+def propagate_missing_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results table with missing effects handled as the original analysis does.
+
+    Same split, fit and steps as :func:`model_ladder`, but a group whose rows
+    lack an earlier effect gets no effect, and the one-effect and three- to
+    six-effect predictions are missing wherever an effect is; such a step's
+    RMSE is then null.  Set beside ``model_ladder`` it shows how far the
+    mixed handling moves the scores.
+    """
+    return _ladder(spark, data_dir, HELD_OUT_PLAN, ["test", "validation"], missing="propagate")
+
+
+def in_sample_propagate_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`in_sample_ladder` with missing effects propagated as in the original analysis."""
+    return in_sample_ladder(spark, data_dir, missing="propagate")
+
+
 def validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the final clamped model on the validation split, with its row count."""
     work, split, model = _split_and_fit(spark, data_dir)

@@ -359,3 +359,95 @@ r AS (
 )
 SELECT file_name, line_no, line, reason FROM r WHERE reason IS NOT NULL
 """
+
+# ------------------------------------------------------- propagated missing effects
+# The effect chain when a missing effect propagates: a group's effect is missing
+# as soon as one of its rows lacks an earlier effect.
+EFFECT_CHAIN_PROPAGATE_CTE = RATING_SET_CTE + """,
+mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM t),
+e_item AS (SELECT t.item_id, avg(t.rating - mu.mu) AS effect, count(*) AS n
+           FROM t CROSS JOIN mu GROUP BY t.item_id),
+r1 AS (SELECT t.*, t.rating - mu.mu - e_item.effect AS res
+       FROM t CROSS JOIN mu LEFT JOIN e_item ON t.item_id = e_item.item_id),
+e_user AS (SELECT user_id, CASE WHEN count(res) = count(*) THEN avg(res) END AS effect, count(*) AS n
+           FROM r1 GROUP BY user_id HAVING count(*) > 3),
+r2 AS (SELECT r1.* REPLACE (r1.res - e_user.effect AS res)
+       FROM r1 LEFT JOIN e_user ON r1.user_id = e_user.user_id),
+e_year AS (SELECT year, CASE WHEN count(res) = count(*) THEN avg(res) END AS effect, count(*) AS n
+           FROM r2 GROUP BY year),
+r3 AS (SELECT r2.* REPLACE (r2.res - e.effect AS res)
+       FROM r2 LEFT JOIN e_year e ON r2.year IS NOT DISTINCT FROM e.year),
+e_title_spaces AS (SELECT title_spaces, CASE WHEN count(res) = count(*) THEN avg(res) END AS effect,
+                          count(*) AS n
+                   FROM r3 GROUP BY title_spaces),
+r4 AS (SELECT r3.* REPLACE (r3.res - e.effect AS res)
+       FROM r3 LEFT JOIN e_title_spaces e ON r3.title_spaces IS NOT DISTINCT FROM e.title_spaces),
+e_genre_seps AS (SELECT genre_seps, CASE WHEN count(res) = count(*) THEN avg(res) END AS effect,
+                        count(*) AS n
+                 FROM r4 GROUP BY genre_seps),
+r5 AS (SELECT r4.* REPLACE (r4.res - e.effect AS res)
+       FROM r4 LEFT JOIN e_genre_seps e ON r4.genre_seps IS NOT DISTINCT FROM e.genre_seps),
+e_title_len AS (SELECT title_len, CASE WHEN count(res) = count(*) THEN avg(res) END AS effect,
+                       count(*) AS n
+                FROM r5 GROUP BY title_len),
+r6 AS (SELECT r5.* REPLACE (r5.res - e.effect AS res)
+       FROM r5 LEFT JOIN e_title_len e ON r5.title_len IS NOT DISTINCT FROM e.title_len),
+e_genres AS (SELECT genres, CASE WHEN count(res) = count(*) THEN avg(res) END AS effect, count(*) AS n
+             FROM r6 GROUP BY genres)
+"""
+
+# Scoring as the original analysis writes it: the two-effect and the final
+# predictions count a missing effect 0, the others do not; a missing gate
+# makes the final prediction missing.
+SCORING_PROPAGATE_TEMPLATE = """
+parts AS (
+  SELECT {rows}.*, mu.mu AS c0, ei.effect AS v1, eu.effect AS v2, ey.effect AS v3,
+         es.effect AS v4, eg.effect AS v5, el.effect AS v6, en.effect AS v7
+  FROM {rows} CROSS JOIN mu
+  LEFT JOIN e_item ei ON {rows}.item_id = ei.item_id
+  LEFT JOIN e_user eu ON {rows}.user_id = eu.user_id
+  LEFT JOIN e_year ey ON {rows}.year IS NOT DISTINCT FROM ey.year
+  LEFT JOIN e_title_spaces es ON {rows}.title_spaces IS NOT DISTINCT FROM es.title_spaces
+  LEFT JOIN e_genre_seps eg ON {rows}.genre_seps IS NOT DISTINCT FROM eg.genre_seps
+  LEFT JOIN e_title_len el ON {rows}.title_len IS NOT DISTINCT FROM el.title_len
+  LEFT JOIN e_genres en ON {rows}.genres IS NOT DISTINCT FROM en.genres
+),
+pre AS (
+  SELECT *, c0 + v1 AS pred_1, c0 + coalesce(v1, 0) + coalesce(v2, 0) AS pred_2,
+         c0 + v1 + v2 + v3 AS pred_3, c0 + v1 + v2 + v3 + v4 AS pred_4,
+         c0 + v1 + v2 + v3 + v4 + v5 AS pred_5, c0 + v1 + v2 + v3 + v4 + v5 + v6 AS pred_6,
+         c0 + coalesce(v1, 0) + coalesce(v2, 0) + coalesce(v3, 0) + coalesce(v4, 0)
+            + coalesce(v5, 0) + coalesce(v6, 0)
+            + CASE WHEN is_multi_genre IS NULL THEN NULL
+                   WHEN is_multi_genre THEN coalesce(v7, 0) ELSE 0 END AS raw
+  FROM parts
+),
+clamped AS (SELECT *, CASE WHEN raw > 5 THEN 5.0 WHEN raw < 0.5 THEN 0.5 ELSE raw END AS cl FROM pre),
+scored AS (
+  SELECT *, CASE WHEN cl > 4.75 AND cl < 4.95 THEN 4.75
+                 WHEN cl > 0.55 AND cl < 0.75 THEN 0.75 ELSE cl END AS pred
+  FROM clamped
+)
+"""
+
+# The RMSE ladder when a step with any missing prediction has no RMSE.
+def _rmse_or_null(pred: str) -> str:
+    return f"CASE WHEN count({pred}) = count(*) THEN sqrt(avg(power(rating - {pred}, 2))) END"
+
+
+LADDER_NULL_AWARE_SELECT = f""",
+ms AS (
+  SELECT {_rmse_or_null("c0")} AS m0, {_rmse_or_null("pred_1")} AS m1, {_rmse_or_null("pred_2")} AS m2,
+         {_rmse_or_null("pred_3")} AS m3, {_rmse_or_null("pred_4")} AS m4, {_rmse_or_null("pred_5")} AS m5,
+         {_rmse_or_null("pred_6")} AS m6, {_rmse_or_null("pred")} AS m7
+  FROM scored
+),
+""" + LADDER_SELECT[LADDER_SELECT.index("ladder AS ("):]
+
+IN_SAMPLE_PROPAGATE_LADDER_SQL = (
+    EFFECT_CHAIN_PROPAGATE_CTE
+    + ","
+    + SCORING_PROPAGATE_TEMPLATE.format(rows="t")
+    + LADDER_NULL_AWARE_SELECT
+    + "SELECT step, method, rmse FROM ladder"
+)

@@ -52,3 +52,54 @@ def test_in_sample_ladder_does_not_rise_early(spark):
 def test_time_holdout_ladder_matches_sql(spark):
     folder = data_dir("odd")
     assert_same(rows_of(modelling.time_holdout_ladder(spark, folder)), duck(folder, sql.TIME_HOLDOUT_LADDER_SQL))
+
+
+def test_in_sample_propagate_ladder_matches_sql(spark):
+    folder = data_dir("odd")
+    got = modelling.in_sample_propagate_ladder(spark, folder)
+    assert_same(rows_of(got), duck(folder, sql.IN_SAMPLE_PROPAGATE_LADDER_SQL))
+
+
+def test_propagate_mode_voids_groups_that_a_missing_effect_reaches(spark, scratch):
+    # Made-up ratings: user 1 rates four films, user 2 rates one film and so
+    # gets no user effect.  Films 10 and 11 share 1999; film 12 is from 2000.
+    rows = spark.createDataFrame(
+        [
+            (1, 10, 4.0, 1, "Aa (1999)", "Drama"),
+            (1, 11, 3.0, 2, "Bb (1999)", "Drama|War"),
+            (1, 12, 5.0, 3, "Cc Dd (2000)", "Comedy"),
+            (1, 12, 2.0, 4, "Cc Dd (2000)", "Comedy"),
+            (2, 10, 1.0, 5, "Aa (1999)", "Drama"),
+        ],
+        "user_id long, item_id long, rating double, ts long, title string, genres string",
+    )
+    zero = fit_effects(rows, f"{scratch}/zero")
+    prop = fit_effects(rows, f"{scratch}/prop", missing="propagate")
+    years_zero = dict(rows_of(zero.tables["year"].select("year", "effect")))
+    years_prop = dict(rows_of(prop.tables["year"].select("year", "effect")))
+    assert years_prop["1999"] is None
+    assert abs(years_prop["2000"] - years_zero["2000"]) < 1e-12
+    assert all(v is not None for v in years_zero.values())
+    # Title spaces: 1 space for films 10 and 11 (reached by user 2), 2 for film 12.
+    spaces = dict(rows_of(prop.tables["title_spaces"].select("title_spaces", "effect")))
+    assert spaces[1] is None and spaces[2] is not None
+    scored = {r["ts"]: r for r in prop.score(rows).collect()}
+    lone = scored[5]
+    assert lone["pred_1"] is not None and lone["pred_2"] is not None
+    assert lone["pred_3"] is None and lone["pred_6"] is None
+    assert lone["raw"] is not None
+    # Under zero mode nothing is missing.
+    assert all(r["pred_6"] is not None for r in zero.score(rows).collect())
+
+
+def test_propagate_mode_gives_no_final_prediction_without_genres(spark, scratch):
+    # Made-up ratings; the second film has no genre string, as an uncatalogued film would.
+    rows = spark.createDataFrame(
+        [(1, 10, 4.0, 1, "Aa (1999)", "Drama"), (1, 11, 3.0, 2, "Bb (1999)", None)],
+        "user_id long, item_id long, rating double, ts long, title string, genres string",
+    )
+    prop = fit_effects(rows, f"{scratch}/prop", missing="propagate")
+    raw = {r["ts"]: r["raw"] for r in prop.score(rows).collect()}
+    assert raw[1] is not None and raw[2] is None
+    zero = {r["ts"]: r["raw"] for r in prop.score(rows, missing="zero").collect()}
+    assert zero[2] is not None
