@@ -64,3 +64,30 @@ def test_rating_line_quarantine_matches_sql(spark, folder):
     path = data_dir(folder)
     assert_same(rows_of(ingest.rating_lines_quarantine(spark, path)), duck(path, sql.RATING_LINES_QUARANTINE_SQL))
     assert_same(rows_of(ingest.ingest_rating_lines(spark, path)), duck(path, sql.INGEST_RATING_LINES_SQL))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_approximate_quartiles_are_within_the_rank_bound(spark, folder):
+    path = data_dir(folder)
+    got = dict(rows_of(profiling.approx_rating_percentiles(spark, path)))
+    [(n, lo, hi)] = duck(path, f"SELECT count(*), min(rating), max(rating) FROM ({sql.USABLE_RATINGS_SQL})")
+    assert got[0.0] == lo and got[1.0] == hi
+    slack = n / 10_000
+    for p in (0.25, 0.5, 0.75):
+        v = got[p]
+        [(below, upto)] = duck(
+            path,
+            f"SELECT count(*) FILTER (WHERE rating < {v}), count(*) FILTER (WHERE rating <= {v}) "
+            f"FROM ({sql.USABLE_RATINGS_SQL})",
+        )
+        assert below <= p * n + slack and upto >= p * n - slack
+
+
+def test_unified_ratings_keep_every_row_of_each_source(spark):
+    folder = data_dir("odd")
+    unified = ingest.unified_ratings(spark, folder)
+    by_source = dict(rows_of(unified.groupBy("source").count()))
+    assert by_source.get("lines", 0) == ingest.ingest_rating_lines(spark, folder).count()
+    assert by_source.get("archive", 0) == ingest.ingest_archive_ratings(spark, folder).count()
+    table = rows_of(unified.filter("source = 'table'").select("user_id", "item_id", "rating", "ts"))
+    assert_same(table, duck(folder, sql.USABLE_RATINGS_SQL))
