@@ -50,6 +50,7 @@ with adaptive execution splitting partitions of hot keys.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,7 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.scoring import finalize_prediction_sql
 from reelfit.functions.text import FEATURE_SQL, feature_exprs, feature_select_list
+from reelfit.operators.relational import can_broadcast
 from reelfit.session import write_table
 
 
@@ -171,8 +173,12 @@ class EffectsModel:
         to the mode the model was fitted with (see the module notes); under
         "zero" a key value the model has not seen contributes 0, as does a
         null gate.  Item-side effects are resolved once per distinct (item,
-        title, genres) of ``df`` and attached with one lookup; the user effect
-        is a second lookup.
+        title, genres) of ``df`` into a side table, written below the model
+        folder, and attached with one lookup; the user effect is a second
+        lookup.  Each lookup table is broadcast when its measured rows and
+        text bytes are within the limits of ``can_broadcast``, so the rows of
+        ``df`` are not shuffled for it; a larger one is joined by shuffle,
+        with adaptive execution splitting hot keys.
         """
         mode = missing or self.missing
         if mode not in MISSING_MODES:
@@ -196,6 +202,19 @@ class EffectsModel:
               ON s.{item_e.key} = it.{item_e.key}
             {" ".join(joins)}
         """
+        spark = df.sparkSession
+        side_table = write_table(
+            spark.sql(side, df=df), f"{self.path}/_side/{uuid.uuid4().hex}"
+        )
+        user_table = self.tables.get(user_e.name)
+        if user_table is None:
+            user_table = spark.read.parquet(self.table_path(user_e.name))
+        small = [
+            alias
+            for alias, table, text in (("side", side_table, ("title", "genres")), ("u", user_table, ()))
+            if can_broadcast(table, text)
+        ]
+        hint = f"/*+ BROADCAST({', '.join(small)}) */" if small else ""
         ordered = [item_e, user_e, *feature_effects]
         value = {e.name: ("u.effect" if e is user_e else f"side.e_{e.name}") for e in ordered}
 
@@ -215,19 +234,18 @@ class EffectsModel:
         raw = " + ".join([mu, *(term(e, True, final=True) for e in ordered)])
         keep_sql = ", ".join(f"d.{c}" for c in keep)
         query = f"""
-            WITH side AS ({side}),
-            scored AS (
-              SELECT {keep_sql}, {", ".join(preds)}, {raw} AS raw
+            WITH scored AS (
+              SELECT {hint} {keep_sql}, {", ".join(preds)}, {raw} AS raw
               FROM {{df}} d
-              LEFT JOIN side
+              LEFT JOIN {{side}} side
                 ON d.{item_e.key} = side.{item_e.key}
                AND d.title <=> side.title AND d.genres <=> side.genres
-              LEFT JOIN {parquet_ref(self.table_path(user_e.name))} u
+              LEFT JOIN {{users}} u
                 ON d.{user_e.key} = u.{user_e.key}
             )
             SELECT *, {finalize_prediction_sql("raw")} AS pred FROM scored
         """
-        return df.sparkSession.sql(query, df=df)
+        return spark.sql(query, df=df, side=side_table, users=user_table.select(user_e.key, "effect"))
 
 
 def fit_effects(

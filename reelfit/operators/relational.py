@@ -17,6 +17,24 @@ from pyspark.sql import functions as F
 # Lookup rows are a key and a few numbers, so this bounds the broadcast to
 # some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
+# Byte limit for broadcasting a measured table that also carries text.
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+# Bytes a broadcast row takes besides its text: fixed-width fields and row overhead.
+ROW_OVERHEAD_BYTES = 96
+
+
+def can_broadcast(table: DataFrame, text_columns: tuple[str, ...] = ()) -> bool:
+    """Measure ``table`` and say whether it is small enough to broadcast.
+
+    One aggregate counts the rows and the UTF-8 bytes of ``text_columns``;
+    pass a materialised table, since it is read for the measure.
+    """
+    text = F.lit(0).cast("long")
+    for c in text_columns:
+        text = text + F.coalesce(F.octet_length(c), F.lit(0))
+    row = table.agg(F.count(F.lit(1)).alias("rows"), F.sum(text).alias("text")).first()
+    rows, text_bytes = int(row["rows"]), int(row["text"] or 0)
+    return rows <= MAX_BROADCAST_ROWS and rows * ROW_OVERHEAD_BYTES + text_bytes <= MAX_BROADCAST_BYTES
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:

@@ -103,3 +103,15 @@ def test_propagate_mode_gives_no_final_prediction_without_genres(spark, scratch)
     assert raw[1] is not None and raw[2] is None
     zero = {r["ts"]: r["raw"] for r in prop.score(rows, missing="zero").collect()}
     assert zero[2] is not None
+
+
+def test_scores_are_the_same_when_lookups_are_too_large_to_broadcast(spark, scratch, monkeypatch):
+    from reelfit.operators import relational
+
+    rows = training_rows(spark, data_dir("odd"))
+    model = fit_effects(rows, f"{scratch}/model")
+    cols = ["user_id", "item_id", "rating", "ts", "title", "genres", "raw", "pred"]
+    broadcast = rows_of(model.score(rows).select(*cols))
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+    shuffled = model.score(rows).select(*cols)
+    assert_same(rows_of(shuffled), broadcast)
