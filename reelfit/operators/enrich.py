@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from reelfit.functions.text import FEATURE_COLUMNS, feature_select_list, with_item_features
+from reelfit.operators.relational import can_broadcast
 
 ENRICHED_COLUMNS = (
     "user_id", "item_id", "rating", "ts", "title", "genres",
@@ -23,15 +24,19 @@ def enrich(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     An item with k catalogue rows gives k rows per rating; a rating with no
     catalogue row keeps null title, genres and features.  Features are
     computed on the catalogue, once per catalogue row, before the join.  The
-    planner broadcasts the catalogue when its files are small and otherwise
-    shuffles both sides, splitting hot items adaptively.  Columns of
-    ``ratings`` beyond the four rating columns are kept at the end.
+    catalogue is measured first (rows and text bytes, one small scan) and
+    broadcast when within the limits of ``can_broadcast``, so the ratings are
+    not shuffled; a larger catalogue is joined by shuffle, with adaptive
+    execution splitting hot items.  Columns of ``ratings`` beyond the four
+    rating columns are kept at the end.
     """
     extra = [c for c in ratings.columns if c not in ENRICHED_COLUMNS]
     extra_sql = "".join(f", r.{c}" for c in extra)
+    catalogue = catalogue.select("item_id", "title", "genres")
+    hint = "/*+ BROADCAST(c) */" if can_broadcast(catalogue, ("title", "genres")) else ""
     return ratings.sparkSession.sql(
         f"""
-        SELECT r.user_id, r.item_id, r.rating, r.ts, c.title, c.genres,
+        SELECT {hint} r.user_id, r.item_id, r.rating, r.ts, c.title, c.genres,
                {", ".join("c." + f for f in FEATURE_COLUMNS)}{extra_sql}
         FROM {{ratings}} r
         LEFT JOIN (SELECT item_id, title, genres, {feature_select_list(names=FEATURE_COLUMNS)}
@@ -39,5 +44,5 @@ def enrich(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
           ON r.item_id = c.item_id
         """,
         ratings=ratings,
-        catalogue=catalogue.select("item_id", "title", "genres"),
+        catalogue=catalogue,
     )
