@@ -42,9 +42,10 @@ or a hot user reaches the shuffle as one row per task.
 
 Each effect table is written to the model folder as it is fitted.  Later
 steps read the written tables, so plans stay small and a lost executor only
-repeats the current step.  Lookups of effect tables are plain equi-joins:
-the planner broadcasts a table whose files are small and otherwise shuffles,
-with adaptive execution splitting partitions of hot keys.
+repeats the current step.  Lookups of effect tables are equi-joins: a table
+is broadcast when its measured size is within the limits of
+``can_broadcast``, and otherwise joined by shuffle, with adaptive execution
+splitting partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -297,13 +298,14 @@ def fit_effects(
         user_e, *feature_effects = rest
         user = user_e.key
         item_ref = parquet_ref(model.table_path(item_e.name))
+        item_hint = "/*+ BROADCAST(i) */" if can_broadcast(model.tables[item_e.name]) else ""
         # Pass 2: user effect on the residual after mu and the item effect.
         user_mean = f"sum(t.rating - {MU} - coalesce(i.effect, 0D)) / count(*)"
         if missing == "propagate":
             user_mean = f"CASE WHEN count(i.effect) = count(*) THEN {user_mean} END"
         store(
             user_e.name,
-            f"""SELECT t.{user}, {user_mean} AS effect,
+            f"""SELECT {item_hint} t.{user}, {user_mean} AS effect,
                        count(*) AS n
                 FROM {{t}} t LEFT JOIN {item_ref} i ON t.{item} = i.{item}
                 GROUP BY t.{user} HAVING count(*) > {user_e.more_than}""",
@@ -320,19 +322,21 @@ def _fit_feature_effects(spark, model, training, item_e, user_e, feature_effects
     keys = [e.key for e in feature_effects]
     item_ref = parquet_ref(model.table_path(item_e.name))
     user_ref = parquet_ref(model.table_path(user_e.name))
+    user_hint = "/*+ BROADCAST(u) */" if can_broadcast(model.tables[user_e.name]) else ""
+    item_hint = "/*+ BROADCAST(i) */" if can_broadcast(model.tables[item_e.name]) else ""
     # Pass 3: residual sums per distinct feature combination, with the number
     # of rows whose item or user effect is missing.
     rollup_path = f"{model.path}/_rollup"
     write_table(
         spark.sql(
             f"""WITH per_item AS (
-                  SELECT t.{item}, {", ".join("t." + k for k in keys)}, count(*) AS w,
+                  SELECT {user_hint} t.{item}, {", ".join("t." + k for k in keys)}, count(*) AS w,
                          sum(t.rating) AS s_rating, sum(coalesce(u.effect, 0D)) AS s_user,
                          count_if(u.effect IS NULL) AS w_no_user
                   FROM {{t}} t LEFT JOIN {user_ref} u ON t.{user} = u.{user}
                   GROUP BY t.{item}, {", ".join("t." + k for k in keys)}
                 )
-                SELECT {", ".join("p." + k for k in keys)}, sum(p.w) AS w,
+                SELECT {item_hint} {", ".join("p." + k for k in keys)}, sum(p.w) AS w,
                        sum(p.s_rating - p.w * ({MU} + coalesce(i.effect, 0D)) - p.s_user) AS res,
                        sum(CASE WHEN i.effect IS NULL THEN p.w ELSE p.w_no_user END) AS w_missing
                 FROM per_item p LEFT JOIN {item_ref} i ON p.{item} = i.{item}
