@@ -59,8 +59,8 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.scoring import finalize_prediction_sql
 from reelfit.functions.text import FEATURE_SQL, feature_exprs, feature_select_list
-from reelfit.operators.relational import can_broadcast
-from reelfit.session import write_table
+from reelfit.operators.relational import can_broadcast, fits_broadcast
+from reelfit.session import write_measured, write_table
 
 
 @dataclass(frozen=True)
@@ -128,10 +128,17 @@ class EffectsModel:
     effects: tuple[Effect, ...]
     tables: dict[str, DataFrame] = field(default_factory=dict)
     missing: str = "zero"
+    table_rows: dict[str, int] = field(default_factory=dict)
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def broadcastable(self, name: str) -> bool:
+        """Whether the stored table ``name`` is small enough to broadcast."""
+        if name in self.table_rows:
+            return fits_broadcast(self.table_rows[name])
+        return can_broadcast(self.tables[name])
+
     # ----------------------------------------------------------------- storage
     def save_meta(self, spark: SparkSession) -> None:
         meta = {
@@ -139,6 +146,7 @@ class EffectsModel:
             "n_rows": self.n_rows,
             "effects": [e.__dict__ for e in self.effects],
             "missing": self.missing,
+            "table_rows": self.table_rows,
         }
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
             "overwrite"
@@ -149,7 +157,10 @@ class EffectsModel:
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         effects = tuple(Effect(**e) for e in meta["effects"])
         tables = {e.name: spark.read.parquet(f"{path}/{e.name}") for e in effects}
-        return cls(path, meta["mu"], meta["n_rows"], effects, tables, meta.get("missing", "zero"))
+        return cls(
+            path, meta["mu"], meta["n_rows"], effects, tables,
+            meta.get("missing", "zero"), meta.get("table_rows", {}),
+        )
 
     # ----------------------------------------------------------------- output
     def long_table(self) -> DataFrame:
@@ -204,17 +215,15 @@ class EffectsModel:
             {" ".join(joins)}
         """
         spark = df.sparkSession
-        side_table = write_table(
-            spark.sql(side, df=df), f"{self.path}/_side/{uuid.uuid4().hex}"
+        side_table, side_rows, side_text = write_measured(
+            spark.sql(side, df=df), f"{self.path}/_side/{uuid.uuid4().hex}", ("title", "genres")
         )
         user_table = self.tables.get(user_e.name)
         if user_table is None:
-            user_table = spark.read.parquet(self.table_path(user_e.name))
-        small = [
-            alias
-            for alias, table, text in (("side", side_table, ("title", "genres")), ("u", user_table, ()))
-            if can_broadcast(table, text)
-        ]
+            user_table = self.tables[user_e.name] = spark.read.parquet(self.table_path(user_e.name))
+        small = ["side"] if fits_broadcast(side_rows, side_text) else []
+        if self.broadcastable(user_e.name):
+            small.append("u")
         hint = f"/*+ BROADCAST({', '.join(small)}) */" if small else ""
         ordered = [item_e, user_e, *feature_effects]
         value = {e.name: ("u.effect" if e is user_e else f"side.e_{e.name}") for e in ordered}
@@ -285,7 +294,8 @@ def fit_effects(
     MU = sql_double(mu)
 
     def store(name: str, query: str, **frames) -> None:
-        model.tables[name] = write_table(spark.sql(query, **frames), model.table_path(name))
+        table, rows, _ = write_measured(spark.sql(query, **frames), model.table_path(name))
+        model.tables[name], model.table_rows[name] = table, rows
 
     # Item effect = mean rating of the item minus mu.
     store(
@@ -298,7 +308,7 @@ def fit_effects(
         user_e, *feature_effects = rest
         user = user_e.key
         item_ref = parquet_ref(model.table_path(item_e.name))
-        item_hint = "/*+ BROADCAST(i) */" if can_broadcast(model.tables[item_e.name]) else ""
+        item_hint = "/*+ BROADCAST(i) */" if model.broadcastable(item_e.name) else ""
         # Pass 2: user effect on the residual after mu and the item effect.
         user_mean = f"sum(t.rating - {MU} - coalesce(i.effect, 0D)) / count(*)"
         if missing == "propagate":
@@ -322,8 +332,8 @@ def _fit_feature_effects(spark, model, training, item_e, user_e, feature_effects
     keys = [e.key for e in feature_effects]
     item_ref = parquet_ref(model.table_path(item_e.name))
     user_ref = parquet_ref(model.table_path(user_e.name))
-    user_hint = "/*+ BROADCAST(u) */" if can_broadcast(model.tables[user_e.name]) else ""
-    item_hint = "/*+ BROADCAST(i) */" if can_broadcast(model.tables[item_e.name]) else ""
+    user_hint = "/*+ BROADCAST(u) */" if model.broadcastable(user_e.name) else ""
+    item_hint = "/*+ BROADCAST(i) */" if model.broadcastable(item_e.name) else ""
     # Pass 3: residual sums per distinct feature combination, with the number
     # of rows whose item or user effect is missing.
     rollup_path = f"{model.path}/_rollup"

@@ -33,7 +33,11 @@ def can_broadcast(table: DataFrame, text_columns: tuple[str, ...] = ()) -> bool:
     for c in text_columns:
         text = text + F.coalesce(F.octet_length(c), F.lit(0))
     row = table.agg(F.count(F.lit(1)).alias("rows"), F.sum(text).alias("text")).first()
-    rows, text_bytes = int(row["rows"]), int(row["text"] or 0)
+    return fits_broadcast(int(row["rows"]), int(row["text"] or 0))
+
+
+def fits_broadcast(rows: int, text_bytes: int = 0) -> bool:
+    """True when a table of ``rows`` rows and ``text_bytes`` bytes of text may be broadcast."""
     return rows <= MAX_BROADCAST_ROWS and rows * ROW_OVERHEAD_BYTES + text_bytes <= MAX_BROADCAST_BYTES
 
 

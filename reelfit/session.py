@@ -12,7 +12,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -103,3 +104,22 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_measured(
+    df: DataFrame, path: str, text_columns: tuple[str, ...] = ()
+) -> tuple[DataFrame, int, int]:
+    """Write ``df`` as :func:`write_table` does and measure it in the same job.
+
+    Returns the table read back, its row count and the UTF-8 bytes of
+    ``text_columns``; the measures are observed while the rows are written,
+    so they cost no extra pass.
+    """
+    text = F.lit(0).cast("long")
+    for c in text_columns:
+        text = text + F.coalesce(F.octet_length(c), F.lit(0))
+    observation = Observation(f"size-{uuid.uuid4().hex}")
+    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"), F.sum(text).alias("text"))
+    table = write_table(observed, path)
+    measures = observation.get
+    return table, int(measures["rows"] or 0), int(measures["text"] or 0)
