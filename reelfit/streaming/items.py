@@ -8,9 +8,11 @@ the latest batch that touched it.  Because the emitted rows are running
 totals, replaying a batch rewrites the same totals.
 
 The item effect is mean(rating) - mu with mu the mean of all usable ratings,
-so every effect moves when mu moves.  After each batch the effect table is
-recomputed from the current statistics (one row per item) and written as
-that batch's version.
+so every effect moves when mu moves.  When effects are refreshed, the stream
+runs in complete mode instead: each micro-batch emits the current statistics
+of every item (one row per item, bounded by the catalogue, not by the
+ratings), and the effect table is computed from those rows and written as
+that batch's version, without reading earlier batches.
 """
 
 from __future__ import annotations
@@ -56,16 +58,24 @@ def run_item_stream(
     refresh_effects: bool = False,
     max_files_per_trigger: int = 1,
 ) -> None:
-    """Update running item sums from newly landed rating files; optionally refresh effects."""
+    """Update running item sums from newly landed rating files; optionally refresh effects.
+
+    Without refresh, each batch writes the items it changed (update mode).
+    With refresh, each batch writes the sums of every item (complete mode) and
+    the effects computed from them.  Either way the latest row of an item
+    across batches is its current statistics.  A checkpoint belongs to one
+    mode: Spark does not let a query switch its output mode on restart.
+    """
     sums = _running_sums(spark, landing_dir, max_files_per_trigger)
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed.select("item_id", "n", "s"), f"{out_dir}/item_sums", batch_id)
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows.select("item_id", "n", "s"), f"{out_dir}/item_sums", batch_id)
         if refresh_effects:
-            effects = effects_from_sums(current_item_sums(spark, out_dir))
-            write_batch(effects, f"{out_dir}/item_effects", batch_id)
+            current = spark.read.parquet(batch_folder(f"{out_dir}/item_sums", batch_id))
+            write_batch(effects_from_sums(current), f"{out_dir}/item_effects", batch_id)
 
-    run_until_caught_up(sums, handle, checkpoint, output_mode="update")
+    mode = "complete" if refresh_effects else "update"
+    run_until_caught_up(sums, handle, checkpoint, output_mode=mode)
 
 
 def latest_effects(spark: SparkSession, out_dir: str) -> DataFrame:

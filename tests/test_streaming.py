@@ -58,3 +58,16 @@ def test_item_stream_matches_batch_statistics(spark, scratch):
     assert_same(rows_of(stats), duck(folder, sql.STREAM_ITEM_RUNNING_STATS_SQL))
     effects = items.latest_effects(spark, out).select("item_id", "effect", "n")
     assert_same(rows_of(effects), duck(folder, sql.STREAM_ITEM_EFFECT_REFRESH_SQL))
+
+
+def test_item_stream_without_refresh_keeps_changed_rows_only(spark, scratch):
+    landing, out, cp = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp"
+    os.makedirs(landing)
+    _land("ratings", landing, 4, 2)
+    items.run_item_stream(spark, landing, out, cp)
+    _land("ratings", landing, 4, 4)
+    _drop_last_commit(cp)
+    items.run_item_stream(spark, landing, out, cp)
+    sums = items.current_item_sums(spark, out)
+    stats = sums.select("item_id", "n", (F.col("s") / F.col("n")).alias("mean_rating"))
+    assert_same(rows_of(stats), duck(data_dir("sf0.001"), sql.STREAM_ITEM_RUNNING_STATS_SQL))
