@@ -7,8 +7,10 @@ README.
 
 Reading is distributed over archives: each task opens the archives of its
 input partition with Python's ``zipfile`` in an Arrow-batched ``mapInArrow``
-and emits one row per member with its decoded text.  Splitting members into
-lines, numbering them and parsing them are built-in Spark expressions.  The
+and streams every member out in chunks of whole lines, each tagged with the
+number of its first line, so memory and cell sizes stay bounded however
+large a member is.  Splitting chunks into lines, numbering them and parsing
+them are built-in Spark expressions.  The
 ``content`` column is only read where it is needed, and repeat uploads are
 found by a SHA-256 digest computed in the JVM, so their bytes never reach
 Python twice.
@@ -28,7 +30,11 @@ from reelfit.operators.relational import MAX_BROADCAST_ROWS
 from reelfit.sources.tables import read_table
 
 ARCHIVE_COLUMNS = ("archive_id", "file_name", "received_at", "content")
-MEMBER_SCHEMA = "archive_id bigint, file_name string, readable boolean, member string, text string"
+MEMBER_SCHEMA = (
+    "archive_id bigint, file_name string, readable boolean, member string, first_line bigint, text string"
+)
+# Bytes of member text read per chunk; a chunk ends at the last line feed within it.
+CHUNK_BYTES = 8 * 1024 * 1024
 RATING_MEMBER = "ratings.dat"
 CATALOGUE_MEMBER = "movies.dat"
 # A member in the archive's top folder: '<folder>/<name>'.
@@ -39,14 +45,20 @@ def read_archives(spark, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "archives").select(*ARCHIVE_COLUMNS)
 
 
-def member_reader():
+def member_reader(chunk_bytes: int = CHUNK_BYTES):
     """Build the ``mapInArrow`` body that opens archives.
 
-    The body emits one row per member, or one marker row per archive: an
-    archive that cannot be opened gives a row with readable false, and one
+    The body emits, per member, one row per chunk of whole lines with the
+    1-based number of the chunk's first line (an empty member gives one row
+    with empty text), or one marker row per archive: an archive that cannot be
+    opened or fails its CRC check gives a row with readable false, and one
     that opens but holds no file a row with readable true; both have a null
-    member.  It is built inside this function so that Spark ships it to the
-    executors by value; they need pyarrow, not this package.
+    member.  Chunks are cut after a line feed byte, which never occurs inside
+    a multi-byte UTF-8 sequence, so decoding chunk by chunk gives the same
+    text as decoding the whole member.  The archive is checked before any of
+    its rows is emitted, so an unreadable archive yields only its marker.  It
+    is built inside this function so that Spark ships it to the executors by
+    value; they need pyarrow, not this package.
     """
     import io
     import zipfile
@@ -59,53 +71,76 @@ def member_reader():
             ("file_name", pa.string()),
             ("readable", pa.bool_()),
             ("member", pa.string()),
+            ("first_line", pa.int64()),
             ("text", pa.string()),
         ]
     )
     failures = (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError,
                 NotImplementedError, RuntimeError)
 
-    def open_members(content):
-        """(member path, UTF-8 text) of every file in a zip; None when it cannot be read."""
-        if content is None:
+    def checked_files(archive):
+        """The file entries of an open archive, or None when a member fails its check."""
+        if archive.testzip() is not None:
             return None
+        return [info for info in archive.infolist() if not info.is_dir()]
+
+    def chunks(archive, info):
+        """(first line number, text) pieces of one member, each ending after a line feed."""
+        first, rest = 1, b""
+        with archive.open(info) as stream:
+            while block := stream.read(chunk_bytes):
+                data = rest + block
+                cut = data.rfind(b"\n") + 1
+                piece, rest = data[:cut], data[cut:]
+                if piece:
+                    yield first, piece.decode("utf-8", errors="replace")
+                    first += piece.count(b"\n")
+        if rest or first == 1:
+            yield first, rest.decode("utf-8", errors="replace")
+
+    def batch(archive_id, name, readable, member, first, text):
+        return pa.RecordBatch.from_pydict(
+            {"archive_id": [archive_id], "file_name": [name], "readable": [readable],
+             "member": [member], "first_line": [first], "text": [text]},
+            schema=schema,
+        )
+
+    def read_one(archive_id, name, content):
+        if content is None:
+            yield batch(archive_id, name, False, None, None, None)
+            return
         try:
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                return [
-                    (info.filename, archive.read(info.filename).decode("utf-8", errors="replace"))
-                    for info in archive.infolist()
-                    if not info.is_dir()
-                ]
+                files = checked_files(archive)
+                if files is None:
+                    yield batch(archive_id, name, False, None, None, None)
+                elif not files:
+                    yield batch(archive_id, name, True, None, None, None)
+                else:
+                    for info in files:
+                        for first, text in chunks(archive, info):
+                            yield batch(archive_id, name, True, info.filename, first, text)
         except failures:
-            return None
+            yield batch(archive_id, name, False, None, None, None)
 
     def read(batches):
-        for batch in batches:
-            ids = batch.column("archive_id").to_pylist()
-            names = batch.column("file_name").to_pylist()
-            contents = batch.column("content")
+        for input_batch in batches:
+            ids = input_batch.column("archive_id").to_pylist()
+            names = input_batch.column("file_name").to_pylist()
+            contents = input_batch.column("content")
             for i, archive_id in enumerate(ids):
-                members = open_members(contents[i].as_py())
-                readable = members is not None
-                members = members or [(None, None)]
-                rows = {
-                    "archive_id": [archive_id] * len(members),
-                    "file_name": [names[i]] * len(members),
-                    "readable": [readable] * len(members),
-                    "member": [m for m, _ in members],
-                    "text": [t for _, t in members],
-                }
-                # One archive per output batch bounds memory by the largest archive.
-                yield pa.RecordBatch.from_pydict(rows, schema=schema)
+                # One chunk per output batch bounds memory by the chunk size.
+                yield from read_one(archive_id, names[i], contents[i].as_py())
 
     return read
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
-    """One row per member of every archive: archive_id, file_name, readable, member, text.
+    """Member chunks of every archive: archive_id, file_name, readable, member, first_line, text.
 
-    An archive that cannot be opened, or that holds no file, gives one row
-    with a null member (readable false or true).
+    Each member gives one row per chunk of whole lines (at least one row).  An
+    archive that cannot be opened, or that holds no file, gives one row with a
+    null member (readable false or true).
     """
     return archives.select("archive_id", "file_name", "content").mapInArrow(
         member_reader(), MEMBER_SCHEMA
@@ -113,13 +148,16 @@ def archive_members(archives: DataFrame) -> DataFrame:
 
 
 def member_lines(members: DataFrame) -> DataFrame:
-    """Split member texts at line feeds: one row per line with its 1-based line_no.
+    """Split member chunks at line feeds: one row per line with its 1-based line_no.
 
+    A line's number is its chunk's first line plus its place in the chunk.
     There is no empty piece after a final line feed, and an empty member has
     no lines.  Carriage returns and byte-order marks stay in the text.
     """
+    dropped = ("text", "readable", "first_line")
     pieces = members.filter(F.col("member").isNotNull()).select(
-        *[c for c in members.columns if c not in ("text", "readable")],
+        *[c for c in members.columns if c not in dropped],
+        "first_line",
         F.posexplode(F.split(F.col("text"), "\n", -1)).alias("pos", "line"),
         F.size(F.split(F.col("text"), "\n", -1)).alias("__pieces"),
         F.col("text").endswith("\n").alias("__ends_lf"),
@@ -127,8 +165,8 @@ def member_lines(members: DataFrame) -> DataFrame:
     )
     last_empty = F.col("__ends_lf") & (F.col("pos") == F.col("__pieces") - 1)
     return pieces.filter(~last_empty & ~F.col("__empty")).select(
-        *[c for c in members.columns if c not in ("text", "readable")],
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
+        *[c for c in members.columns if c not in dropped],
+        (F.col("first_line") + F.col("pos")).cast("bigint").alias("line_no"),
         "line",
     )
 

@@ -94,3 +94,41 @@ def test_incremental_ingest_skips_repeats_from_later_batches(spark, scratch):
     typed, bad = stream.ingested_archive_ratings(spark, f"{scratch}/out")
     assert sorted(rows_of(typed)) == sorted(rows_of(ingest.ingest_archive_ratings(spark, folder)))
     assert [r[3] for r in rows_of(bad)] == ["bad_rating"]
+
+
+def _zip_bytes(members: dict[str, bytes]) -> bytes:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for name, data in members.items():
+            z.writestr(name, data)
+    return buf.getvalue()
+
+
+def test_chunked_members_give_the_lines_of_the_whole_text(spark):
+    from reelfit.sources.archives import MEMBER_SCHEMA, member_lines, member_reader
+
+    # Made-up member bytes: multi-byte characters, CRLF, a truncated UTF-8
+    # sequence before a line feed, a line longer than a chunk, no final line
+    # feed, and an empty member.
+    members = {
+        "x/a.dat": "é€ line one\r\nzwei::ü\n\n".encode() + b"bad \xe2\x82\nlast without feed",
+        "x/b.dat": b"long " + b"y" * 40 + b"\nshort\n",
+        "x/empty.dat": b"",
+    }
+    content = _zip_bytes(members)
+    df = spark.createDataFrame([(7, "a.zip", content)], "archive_id bigint, file_name string, content binary")
+    chunked = df.mapInArrow(member_reader(chunk_bytes=5), MEMBER_SCHEMA)
+    assert chunked.filter("member = 'x/a.dat'").count() > 3
+    got = sorted(rows_of(member_lines(chunked).select("member", "line_no", "line")))
+    want = []
+    for name, data in members.items():
+        text = data.decode("utf-8", errors="replace")
+        pieces = text.split("\n")
+        if text.endswith("\n"):
+            pieces = pieces[:-1]
+        if text == "":
+            pieces = []
+        want += [(name, i + 1, line) for i, line in enumerate(pieces)]
+    assert got == sorted(want)
+    present = {r[0] for r in rows_of(chunked.select("member"))}
+    assert present == set(members)
