@@ -18,10 +18,16 @@ from pyspark.sql import functions as F
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Target bytes per shuffle partition after adaptive coalescing.
+ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
+# Shuffle partitions of a local session when none is given.
+LOCAL_SHUFFLE_PARTITIONS = 8
+
+
 def build_session(
     master: str = "local[*]",
     app_name: str = "reelfit",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
@@ -29,15 +35,22 @@ def build_session(
 
     Adaptive query execution re-plans joins and shuffle partition counts from
     runtime sizes and splits skewed join partitions; the jobs rely on it for
-    hot items and hot users.  ``checkpoint_dir`` is applied only when the
-    environment does not already name one.
+    hot items and hot users.  Shuffles start from ``shuffle_partitions`` and
+    are coalesced towards ``ADVISORY_PARTITION_BYTES`` per partition; on a
+    cluster leave it unset to keep the cluster's setting, which should be
+    sized to the largest shuffle (about its bytes / 256 MiB).  A local
+    master without a value gets ``LOCAL_SHUFFLE_PARTITIONS``.
+    ``checkpoint_dir`` is applied only when the environment does not
+    already name one.
     """
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = LOCAL_SHUFFLE_PARTITIONS
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(ADVISORY_PARTITION_BYTES))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -46,6 +59,8 @@ def build_session(
         # Archive contents cross to Python in Arrow batches; bound them by bytes.
         .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
