@@ -23,34 +23,46 @@ class QualityGateError(RuntimeError):
 def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fault counts of the ratings table, one row per check, zeros included.
 
-    Three aggregates: one pass of conditional counts; a count per distinct
-    row, from which repeats and re-rates are derived; and an anti-join of
-    item ids against the catalogue.  All are combined partially per task.
+    One chain of aggregates, each combined partially per task and smaller
+    than the one before: copies per distinct row; per (user, item) the
+    copy-weighted checks, the repeats and the number of distinct times (a
+    pair rated at k distinct times holds k - 1 re-rates); per item the sums,
+    joined to the distinct catalogue ids to count orphans; then one row of
+    totals.  The ratings and the catalogue are each read once.
     """
     ratings = read_ratings(spark, data_dir)
-    simple = ratings.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("item_id").isNull()).alias("null_item"),
-        F.count_if(F.col("rating").isNull()).alias("null_rating"),
-        F.count_if(F.col("ts").isNull()).alias("null_ts"),
-        F.count_if(F.col("rating").isNotNull() & ~on_scale(F.col("rating"))).alias("off_scale"),
-        F.count_if(F.col("ts").isNotNull() & ~F.col("ts").between(TS_MIN, TS_MAX)).alias("bad_ts"),
-    )
     per_row = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    repeats = per_row.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("exact_repeat"))
-    complete = per_row.filter(
-        F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("ts").isNotNull()
+    copies = F.col("copies")
+
+    def weighted(condition) -> F.Column:
+        return F.sum(F.when(condition, copies).otherwise(0))
+
+    simple = {
+        "null_item": F.col("item_id").isNull(),
+        "null_rating": F.col("rating").isNull(),
+        "null_ts": F.col("ts").isNull(),
+        "off_scale": F.col("rating").isNotNull() & ~on_scale(F.col("rating")),
+        "bad_ts": F.col("ts").isNotNull() & ~F.col("ts").between(TS_MIN, TS_MAX),
+    }
+    pairs = per_row.groupBy("user_id", "item_id").agg(
+        F.sum(copies).alias("total"),
+        *[weighted(cond).alias(name) for name, cond in simple.items()],
+        F.sum(copies - 1).alias("exact_repeat"),
+        F.count_distinct("ts").alias("times"),
     )
-    triples = complete.groupBy("user_id", "item_id", "ts").agg(F.lit(1).alias("one"))
-    per_pair = triples.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("times"))
-    rerates = per_pair.agg(F.coalesce(F.sum(F.col("times") - 1), F.lit(0)).alias("rerate"))
-    listed = read_catalogue(spark, data_dir).select("item_id")
-    orphans = (
-        ratings.filter(F.col("item_id").isNotNull())
-        .join(listed, "item_id", "left_anti")
-        .agg(F.count(F.lit(1)).alias("orphan_item"))
+    complete_pair = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & (F.col("times") > 0)
+    summed = ["total", *simple, "exact_repeat"]
+    items = pairs.groupBy("item_id").agg(
+        *[F.sum(c).alias(c) for c in summed],
+        F.sum(F.when(complete_pair, F.col("times") - 1).otherwise(0)).alias("rerate"),
+    )
+    listed = read_catalogue(spark, data_dir).select("item_id").distinct().withColumn("listed", F.lit(True))
+    flagged = items.join(listed, "item_id", "left")
+    orphan = F.col("item_id").isNotNull() & F.col("listed").isNull()
+    wide = flagged.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in [*summed, "rerate"]],
+        F.coalesce(F.sum(F.when(orphan, F.col("total")).otherwise(0)), F.lit(0)).alias("orphan_item"),
     )
-    wide = simple.crossJoin(repeats).crossJoin(rerates).crossJoin(orphans)
     stack = ", ".join(f"'{c}', CAST({c} AS BIGINT)" for c in QUALITY_CHECKS)
     return wide.selectExpr(f"stack({len(QUALITY_CHECKS)}, {stack}) AS (check, rows)")
 
