@@ -133,3 +133,52 @@ def test_validation_rmse_matches_brute_force(spark, drawn):
     [(got, n)] = rows_of(modelling.validation_rmse(spark, folder))
     assert n == len(val)
     assert math.isclose(got, want, rel_tol=1e-9)
+
+
+def test_fit_with_a_hot_user_and_item_matches_brute_force_without_broadcasts(spark, scratch, monkeypatch):
+    from reelfit.operators import relational
+    from reelfit.operators.effects import fit_effects
+
+    # Made-up ratings: user 1 rates item 1 in a third of all rows (distinct
+    # times), next to many small users; one title lacks a year-like suffix.
+    hot = [(1, 1, 0.5 + (i % 10) * 0.5, i, "Hot One (1995)", "Drama|War") for i in range(1500)]
+    rest = [
+        (2 + i % 400, 2 + i % 90, 0.5 + (i * 7 % 10) * 0.5, 10_000 + i,
+         f"Film {i % 90} (19{60 + i % 40})" if i % 90 else "Short", "Comedy" if i % 3 else None)
+        for i in range(3000)
+    ]
+    schema = "user_id long, item_id long, rating double, ts long, title string, genres string"
+    rows = spark.createDataFrame(hot + rest, schema).repartition(8)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    saved = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        model = fit_effects(rows, f"{scratch}/model")
+        got = {name: dict(rows_of(model.tables[name].select(key, "effect"))) for name, key, _ in EFFECTS}
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    frame = rows.toPandas()
+    frame["title_len"] = frame["title"].str.len()
+    frame["title_spaces"] = frame["title"].str.count(" ")
+    frame["genre_seps"] = frame["genres"].str.count("[|]").astype("Int64")
+    frame["year"] = frame["title"].map(lambda t: t[-5:-1] if len(t) >= 5 else t[: max(len(t) - 1, 0)])
+    mu, tables = brute_fit(frame, "zero")
+    assert math.isclose(model.mu, mu, rel_tol=1e-12)
+    for name, key, _ in EFFECTS:
+        want = tables[name]
+        have = {("<null>" if k is None else str(k)): v for k, v in got[name].items()}
+        want = {str(k): v for k, v in want.items()}
+        assert set(have) == set(want), name
+        for k, v in want.items():
+            assert math.isclose(have[k], v, rel_tol=1e-9, abs_tol=1e-12), (name, k)
