@@ -51,7 +51,6 @@ splitting partitions of hot keys.
 from __future__ import annotations
 
 import json
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +59,7 @@ from pyspark.sql import functions as F
 from reelfit.functions.scoring import finalize_prediction_sql
 from reelfit.functions.text import FEATURE_SQL, feature_exprs, feature_select_list
 from reelfit.operators.relational import can_broadcast, fits_broadcast
-from reelfit.session import write_measured, write_table
+from reelfit.session import run_folder, write_measured, write_table
 
 
 @dataclass(frozen=True)
@@ -185,8 +184,8 @@ class EffectsModel:
         to the mode the model was fitted with (see the module notes); under
         "zero" a key value the model has not seen contributes 0, as does a
         null gate.  Item-side effects are resolved once per distinct (item,
-        title, genres) of ``df`` into a side table, written below the model
-        folder, and attached with one lookup; the user effect is a second
+        title, genres) of ``df`` into a side table, written to a new run folder
+        (the model folder is not changed), and attached with one lookup; the user effect is a second
         lookup.  Each lookup table is broadcast when its measured rows and
         text bytes are within the limits of ``can_broadcast``, so the rows of
         ``df`` are not shuffled for it; a larger one is joined by shuffle,
@@ -216,7 +215,7 @@ class EffectsModel:
         """
         spark = df.sparkSession
         side_table, side_rows, side_text = write_measured(
-            spark.sql(side, df=df), f"{self.path}/_side/{uuid.uuid4().hex}", ("title", "genres")
+            spark.sql(side, df=df), f"{run_folder(spark, 'score')}/side", ("title", "genres")
         )
         user_table = self.tables.get(user_e.name)
         if user_table is None:
