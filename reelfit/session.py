@@ -112,13 +112,16 @@ def write_table(
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 
     Reading back cuts the lineage: later stages start from the written files
-    instead of recomputing the plan, and survive the loss of executors.
+    instead of recomputing the plan, and survive the loss of executors.  The
+    table is read with the schema it was written with, so partition columns
+    keep their types and an empty table reads back.
     """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    return table.select(*df.columns) if partition_by else table
 
 
 def write_measured(
