@@ -59,7 +59,7 @@ from pyspark.sql import functions as F
 from reelfit.functions.scoring import finalize_prediction_sql
 from reelfit.functions.text import FEATURE_SQL, feature_exprs, feature_select_list
 from reelfit.operators.relational import can_broadcast, fits_broadcast
-from reelfit.session import run_folder, write_measured, write_table
+from reelfit.session import run_folder, write_measured, write_observed, write_table
 
 
 @dataclass(frozen=True)
@@ -279,14 +279,16 @@ def fit_effects(
     item = item_e.key
 
     # Pass 1: count and rating sum per item.  mu and the item effect both
-    # follow from this small table, so the rows are read once for both.
-    sums = write_table(
+    # follow from this small table, so the rows are read once for both; the
+    # totals behind mu are observed while the table is written.
+    sums, totals = write_observed(
         spark.sql(
             f"SELECT {item}, count(*) AS n, sum(rating) AS s FROM {{t}} GROUP BY {item}", t=training
         ),
         f"{path}/_item_sums",
+        n=F.sum("n"),
+        s=F.sum("s"),
     )
-    totals = sums.agg(F.sum("n").alias("n"), F.sum("s").alias("s")).first()
     n_rows = int(totals["n"] or 0)
     mu = float(totals["s"] / totals["n"]) if n_rows else 0.0
     model = EffectsModel(path, mu, n_rows, tuple(effects), missing=missing)

@@ -124,20 +124,29 @@ def write_table(
     return table.select(*df.columns) if partition_by else table
 
 
+def write_observed(df: DataFrame, path: str, **metrics) -> tuple[DataFrame, dict]:
+    """Write ``df`` as :func:`write_table` does, computing aggregate ``metrics`` in the same job.
+
+    ``metrics`` maps names to aggregate columns; they are observed while the
+    rows are written, so they cost no extra pass.  Returns the table read
+    back and the metric values.
+    """
+    observation = Observation(f"metrics-{uuid.uuid4().hex}")
+    observed = df.observe(observation, *[column.alias(name) for name, column in metrics.items()])
+    table = write_table(observed, path)
+    return table, dict(observation.get)
+
+
 def write_measured(
     df: DataFrame, path: str, text_columns: tuple[str, ...] = ()
 ) -> tuple[DataFrame, int, int]:
     """Write ``df`` as :func:`write_table` does and measure it in the same job.
 
     Returns the table read back, its row count and the UTF-8 bytes of
-    ``text_columns``; the measures are observed while the rows are written,
-    so they cost no extra pass.
+    ``text_columns``.
     """
     text = F.lit(0).cast("long")
     for c in text_columns:
         text = text + F.coalesce(F.octet_length(c), F.lit(0))
-    observation = Observation(f"size-{uuid.uuid4().hex}")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"), F.sum(text).alias("text"))
-    table = write_table(observed, path)
-    measures = observation.get
+    table, measures = write_observed(df, path, rows=F.count(F.lit(1)), text=F.sum(text))
     return table, int(measures["rows"] or 0), int(measures["text"] or 0)
