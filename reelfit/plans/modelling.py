@@ -19,7 +19,7 @@ from reelfit.operators.evaluation import (
 from reelfit.plans.common import written_training_rows
 from reelfit.plans.splitting import build_three_way_split, time_holdout_sides
 from reelfit.session import run_folder, write_table
-from reelfit.sources.tables import read_catalogue, read_usable_ratings
+from reelfit.sources.tables import read_catalogue
 
 SCORE_KEEP = ["user_id", "item_id", "rating", "ts", "title", "genres"]
 
