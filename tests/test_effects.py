@@ -1,3 +1,5 @@
+import pytest
+
 from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, duck, rows_of
@@ -115,3 +117,21 @@ def test_scores_are_the_same_when_lookups_are_too_large_to_broadcast(spark, scra
     monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
     shuffled = model.score(rows).select(*cols)
     assert_same(rows_of(shuffled), broadcast)
+
+
+@pytest.mark.parametrize("missing", ["zero", "propagate"])
+def test_saved_model_loads_back_and_scores_the_same(spark, scratch, missing):
+    from reelfit.operators.effects import EffectsModel
+
+    rows = training_rows(spark, data_dir("odd"))
+    model = fit_effects(rows, f"{scratch}/model", missing=missing)
+    loaded = EffectsModel.load(spark, f"{scratch}/model")
+    assert (loaded.mu, loaded.n_rows, loaded.effects, loaded.missing) == (
+        model.mu, model.n_rows, model.effects, model.missing
+    )
+    assert loaded.table_rows == model.table_rows
+    for e in model.effects:
+        cols = [e.key, "effect", "n"]
+        assert_same(rows_of(loaded.tables[e.name].select(*cols)), rows_of(model.tables[e.name].select(*cols)))
+    cols = ["user_id", "item_id", "rating", "ts", "title", "genres", "pred_1", "pred_3", "raw", "pred"]
+    assert_same(rows_of(loaded.score(rows).select(*cols)), rows_of(model.score(rows).select(*cols)))
