@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfit.session import run_folder
+from reelfit.session import run_folder, write_table
 from reelfit.sources.archives import (
     RATING_MEMBER,
     archive_members,
@@ -22,7 +22,13 @@ from reelfit.sources.archives import (
     member_lines,
 )
 from reelfit.sources.lines import outcome, QUARANTINE_COLUMNS, RATING_LINE_COLUMNS, parse_lines
-from reelfit.streaming.common import read_batches, run_until_caught_up, table_stream, write_batch
+from reelfit.streaming.common import (
+    batch_folder,
+    read_batches,
+    run_until_caught_up,
+    table_stream,
+    write_batch,
+)
 
 def run_archive_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int = 1
@@ -34,7 +40,9 @@ def run_archive_stream(
         uploads = batch.select(
             "archive_id", "file_name", "received_at", F.sha2(F.col("content"), 256).alias("digest")
         )
-        members = archive_members(batch)
+        # The archives are opened once per batch: their member chunks are written
+        # to the batch's own folder (replaced on replay) and read for both outputs.
+        members = write_table(archive_members(batch), batch_folder(f"{out_dir}/members", batch_id))
         readable = members.groupBy("archive_id").agg(F.bool_or("readable").alias("readable"))
         write_batch(uploads.join(readable, "archive_id", "left"), f"{out_dir}/uploads", batch_id)
         lines = member_lines(members.filter(is_top_member(F.col("member"), RATING_MEMBER)))
