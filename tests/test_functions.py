@@ -54,3 +54,15 @@ def test_null_safe_semi_anti_and_lookup(spark):
     table = spark.createDataFrame([(None, 0.5), (10, 1.0)], "item_id bigint, effect double")
     got = sorted(rows_of(lookup(rows, table, "item_id", table_rows=2)), key=str)
     assert [r[-1] for r in got] == [1.0, 1.0, 0.5, None]
+
+
+def test_written_tables_keep_partition_types_and_read_back_empty(spark, scratch):
+    from reelfit.session import write_table
+
+    # Made-up rows, partitioned by a boolean column.
+    df = spark.createDataFrame([(1, True), (2, False)], "id long, flag boolean")
+    back = write_table(df, f"{scratch}/flags", partition_by=["flag"])
+    assert back.columns == ["id", "flag"] and dict(back.dtypes)["flag"] == "boolean"
+    assert sorted(tuple(r) for r in back.filter("flag").collect()) == [(1, True)]
+    empty = write_table(df.limit(0), f"{scratch}/empty", partition_by=["flag"])
+    assert empty.count() == 0 and empty.columns == ["id", "flag"]
