@@ -216,7 +216,7 @@ def fine_members(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(cut, MEMBER)
 
 
-def cut_passages(texts: DataFrame) -> DataFrame:
+def cut_passages(texts: DataFrame, whole_characters: bool) -> DataFrame:
     """Cut the windows in ``ranges`` out of each text: doc_id, text bytes left, and counts."""
 
     def cut(batches):
@@ -230,6 +230,9 @@ def cut_passages(texts: DataFrame) -> DataFrame:
                 np.add.at(depth, start, 1)
                 np.add.at(depth, start + windows - 1 + LENGTH, -1)
                 gone = np.cumsum(depth[:-1]) > 0
+                if whole_characters and len(data):  # a character stays if any of its bytes stays
+                    begins = np.flatnonzero(data & 0xC0 != 0x80)
+                    gone = np.repeat(np.logical_and.reduceat(gone, begins), np.diff(np.append(begins, len(data))))
                 begins = gone.copy()
                 begins[1:] &= ~gone[:-1]
                 begins[offsets[:-1][offsets[:-1] < len(data)]] = gone[offsets[:-1][offsets[:-1] < len(data)]]
@@ -248,12 +251,12 @@ def cut_passages(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Cut every passage of ``docs`` (doc_id, text) that occurred earlier.
 
     Returns one row per document: doc_id, n_bytes, n_removed, n_spans (maximal
-    removed runs) and kept (the remaining UTF-8 bytes; a cut may fall inside a
-    character).  A null text is an empty one; texts under ``LENGTH`` bytes stay
+    removed runs) and kept (the remaining UTF-8 bytes).  A cut may fall inside a
+    character; with ``whole_characters`` such a character stays.  A null text is an empty one; texts under ``LENGTH`` bytes stay
     whole.  Rows without a doc_id are left out; rows that repeat a doc_id count
     as the same places, so all of them stay or go alike.  Other columns are not
     read.
@@ -264,7 +267,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     open_texts = texts.join(ranges_by_document(ranges.filter(F.col("state") == OPEN).drop("state")), "doc_id")
     fine = refine(fine_members(open_texts)).filter(F.col("state") == REPEATS)
     repeats = ranges.filter(F.col("state") == REPEATS).unionByName(fine)
-    return cut_passages(texts.join(ranges_by_document(repeats), "doc_id", "left"))
+    return cut_passages(texts.join(ranges_by_document(repeats), "doc_id", "left"), whole_characters)
 
 
 def unrepeated_digests(spark: SparkSession, data_dir: str) -> DataFrame:
