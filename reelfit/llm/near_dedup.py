@@ -206,6 +206,8 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = steps.write(pairs, "pairs")
         tested = pairs if tested is None else tested.unionByName(pairs)
+        if links is not None and pairs.isEmpty():
+            return 0
         new = steps.write(confirmed(steps.write(likely(pairs, leaders), "likely"), texts, words, percent), "links")
         links = new if links is None else links.unionByName(new)
         return new.count()
@@ -217,6 +219,8 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
         return steps.write(now.join(several.select("run"), "run"), "lists")
 
     for i in range(HUB_ROUNDS):
+        if i and entries.isEmpty():
+            break
         order = F.col("id") if i == 0 else F.xxhash64("id", F.lit(i))
         hubs = entries.groupBy("run").agg(F.min(F.struct(order.alias("order"), "id", "component")).alias("hub"))
         pairs = entries.join(hubs, "run").filter(F.col("component") != F.col("hub.component"))
