@@ -227,13 +227,18 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
         if test(pairs.select(F.col("hub.id").alias("a"), F.col("id").alias("b"))) or groups is None:
             groups = connected_components(links, steps)
         entries = open_lists()
-    # Whatever is left: all pairs between different groups of a list.
-    present = entries.select("run", "component").distinct()
-    meetings = present.join(present.withColumnRenamed("component", "other"), "run").filter("component < other")
-    left = entries.select("run", "component", F.col("id").alias("a"), F.col("size").alias("n_a"))
-    right = entries.select("run", F.col("component").alias("other"), F.col("id").alias("b"), F.col("size").alias("n_b"))
-    fits = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    if test(meetings.join(left, ["run", "component"]).join(right, ["run", "other"]).filter(fits).select("a", "b")):
+    # Whatever is left: all pairs between different groups of a list.  The join itself
+    # drops pairs whose sketches share too little, so it returns few rows.
+    left = steps.write(entries.join(leaders.select(F.col("doc_id").alias("id"), "sketch"), "id"), "left")
+    a, b = left.alias("a"), left.alias("b")
+    shared = F.size(F.array_intersect("a.sketch", "b.sketch"))
+    alike = (
+        (F.col("a.run") == F.col("b.run"))
+        & (F.col("a.component") < F.col("b.component"))
+        & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
+        & (shared >= LEAST_ESTIMATE * F.greatest(F.size("a.sketch"), F.size("b.sketch")))
+    )
+    if test(a.join(b, alike).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))):
         groups = connected_components(links, steps)
 
     return (
