@@ -102,7 +102,8 @@ def _archive_inputs(spark: SparkSession, data_dir: str, work: str):
     flags = write_table(upload_flags(archives), f"{work}/uploads")
     n_flags = flags.count()
     members = write_table(archive_members(first_uploads(archives, flags, n_flags)), f"{work}/members")
-    unreadable = members.filter(~F.col("readable")).select("archive_id", "file_name")
+    damaged = F.col("member").isNotNull() & F.col("text").isNull()
+    unreadable = members.filter(~F.col("readable") | damaged).select("archive_id", "file_name", "member")
     write_table(unreadable, f"{work}/unreadable")
     return flags, members
 
@@ -118,7 +119,7 @@ def _ingest_archive_member(spark: SparkSession, data_dir: str, member: str, kind
 def ingest_archive_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ratings from the ratings.dat member of each first upload.
 
-    Repeat uploads are skipped, unreadable archives are recorded, and lines
+    Repeat uploads are skipped, unreadable archives and members are recorded, and lines
     that do not parse are quarantined with their archive and line number.
     """
     typed, _ = _ingest_archive_member(spark, data_dir, RATING_MEMBER, "ratings", "archive_ratings")
@@ -161,7 +162,8 @@ def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if((F.col("kind") == "movie") & F.col("reason").isNotNull()).alias("bad_movie_lines"),
         )
     )
-    presence = members.groupBy("archive_id").agg(
+    usable = members.withColumn("member", F.when(F.col("text").isNotNull(), F.col("member")))
+    presence = usable.groupBy("archive_id").agg(
         F.bool_or(F.col("readable")).alias("readable"),
         F.bool_or(F.coalesce(is_top_member(F.col("member"), RATING_MEMBER), F.lit(False))).alias("has_ratings"),
         F.bool_or(F.coalesce(is_top_member(F.col("member"), CATALOGUE_MEMBER), F.lit(False))).alias("has_movies"),

@@ -50,18 +50,18 @@ def member_reader(chunk_bytes: int = CHUNK_BYTES):
 
     The body emits, per member, one row per chunk of whole lines with the
     1-based number of the chunk's first line (an empty member gives one row
-    with empty text), or one marker row per archive: an archive that cannot be
-    opened or fails its CRC check gives a row with readable false, and one
-    that opens but holds no file a row with readable true; both have a null
-    member.  Chunks are cut after a line feed byte, which never occurs inside
+    with empty text).  A damaged member gives one row with null text; the other
+    members of its archive are read.  An archive without members gives one marker
+    row with a null member: readable is false if it cannot be opened, and true if
+    it opens but holds no file.  Chunks are cut after a line feed byte, which never occurs inside
     a multi-byte UTF-8 sequence, so decoding chunk by chunk gives the same
-    text as decoding the whole member.  The archive is checked before any of
-    its rows is emitted, so an unreadable archive yields only its marker.  It
-    is built inside this function so that Spark ships it to the executors by
+    text as decoding the whole member.  A member is checked before any of its
+    rows is emitted, so a damaged one yields only its marker.  The body is built inside this function so that Spark ships it to the executors by
     value; they need pyarrow, not this package.
     """
     import io
     import zipfile
+    import zlib
 
     import pyarrow as pa
 
@@ -78,11 +78,15 @@ def member_reader(chunk_bytes: int = CHUNK_BYTES):
     failures = (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError,
                 NotImplementedError, RuntimeError)
 
-    def checked_files(archive):
-        """The file entries of an open archive, or None when a member fails its check."""
-        if archive.testzip() is not None:
-            return None
-        return [info for info in archive.infolist() if not info.is_dir()]
+    def is_sound(archive, info):
+        """Read a member to its end, which also checks its CRC."""
+        try:
+            with archive.open(info) as stream:
+                while stream.read(chunk_bytes):
+                    pass
+            return True
+        except failures + (zlib.error,):
+            return False
 
     def chunks(archive, info):
         """(first line number, text) pieces of one member, each ending after a line feed."""
@@ -111,15 +115,15 @@ def member_reader(chunk_bytes: int = CHUNK_BYTES):
             return
         try:
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                files = checked_files(archive)
-                if files is None:
-                    yield batch(archive_id, name, False, None, None, None)
-                elif not files:
+                files = [info for info in archive.infolist() if not info.is_dir()]
+                if not files:
                     yield batch(archive_id, name, True, None, None, None)
-                else:
-                    for info in files:
-                        for first, text in chunks(archive, info):
-                            yield batch(archive_id, name, True, info.filename, first, text)
+                for info in files:
+                    if not is_sound(archive, info):
+                        yield batch(archive_id, name, True, info.filename, None, None)
+                        continue
+                    for first, text in chunks(archive, info):
+                        yield batch(archive_id, name, True, info.filename, first, text)
         except failures:
             yield batch(archive_id, name, False, None, None, None)
 
@@ -138,8 +142,8 @@ def member_reader(chunk_bytes: int = CHUNK_BYTES):
 def archive_members(archives: DataFrame) -> DataFrame:
     """Member chunks of every archive: archive_id, file_name, readable, member, first_line, text.
 
-    Each member gives one row per chunk of whole lines (at least one row).  An
-    archive that cannot be opened, or that holds no file, gives one row with a
+    Each member gives one row per chunk of whole lines (at least one row), a
+    damaged member one row with null text.  An archive that cannot be opened, or that holds no file, gives one row with a
     null member (readable false or true).
     """
     return archives.select("archive_id", "file_name", "content").mapInArrow(
@@ -154,21 +158,14 @@ def member_lines(members: DataFrame) -> DataFrame:
     There is no empty piece after a final line feed, and an empty member has
     no lines.  Carriage returns and byte-order marks stay in the text.
     """
-    dropped = ("text", "readable", "first_line")
-    pieces = members.filter(F.col("member").isNotNull()).select(
-        *[c for c in members.columns if c not in dropped],
-        "first_line",
-        F.posexplode(F.split(F.col("text"), "\n", -1)).alias("pos", "line"),
-        F.size(F.split(F.col("text"), "\n", -1)).alias("__pieces"),
-        F.col("text").endswith("\n").alias("__ends_lf"),
-        (F.col("text") == "").alias("__empty"),
-    )
-    last_empty = F.col("__ends_lf") & (F.col("pos") == F.col("__pieces") - 1)
-    return pieces.filter(~last_empty & ~F.col("__empty")).select(
-        *[c for c in members.columns if c not in dropped],
-        (F.col("first_line") + F.col("pos")).cast("bigint").alias("line_no"),
-        "line",
+    kept = [c for c in members.columns if c not in ("text", "readable", "first_line")]
+    text = F.col("text")
+    # Without its final line feed, a chunk splits into just its lines.
+    body = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
+    lines = members.filter(F.col("member").isNotNull() & (text != "")).select(
+        *kept, "first_line", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
     )
+    return lines.select(*kept, (F.col("first_line") + F.col("pos")).cast("bigint").alias("line_no"), "line")
 
 
 def is_top_member(member, name: str):

@@ -29,15 +29,16 @@ RATING_LINE_COLUMNS = ("file_name", "line_no", "user_id", "item_id", "rating", "
 MOVIE_LINE_COLUMNS = ("file_name", "line_no", "item_id", "title", "genres")
 QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
 
-DIGITS = r"^[0-9]+$"
+# \A and \z: unlike ^ and $, they do not pass over a final line break.
+DIGITS = r"\A[0-9]+\z"
 # A decimal number with '.' as mark: '4', '4.0', '4.', '.5'.
-DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL = r"\A([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 BYTE_ORDER_MARK = "\ufeff"
 
 
 def drop_trailing_cr(line: Column) -> Column:
     """Remove one carriage return at the end of the line."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _field(parts: Column, i: int) -> Column:

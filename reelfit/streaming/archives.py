@@ -23,6 +23,7 @@ from reelfit.sources.archives import (
 )
 from reelfit.sources.lines import outcome, QUARANTINE_COLUMNS, RATING_LINE_COLUMNS, parse_lines
 from reelfit.streaming.common import (
+    BATCH_BYTES,
     batch_folder,
     read_batches,
     run_until_caught_up,
@@ -31,10 +32,10 @@ from reelfit.streaming.common import (
 )
 
 def run_archive_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
 ) -> None:
     """Record and parse newly landed archives into ``out_dir``."""
-    archives = table_stream(spark, landing_dir, "archives", max_files_per_trigger)
+    archives = table_stream(spark, landing_dir, "archives", batch_bytes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         uploads = batch.select(

@@ -19,20 +19,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Input of one micro-batch.
+BATCH_BYTES = 1 << 30
 
-def table_stream(
-    spark: SparkSession, landing_dir: str, name: str, max_files_per_trigger: int = 1
-) -> DataFrame:
-    """A stream of the Parquet files named ``<name>*.parquet`` in ``landing_dir``."""
-    schema: StructType = (
-        spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(landing_dir.rstrip("/")).schema
-    )
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(landing_dir.rstrip("/"))
-    )
+
+def table_stream(spark: SparkSession, landing_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream of what lands in ``landing_dir`` as ``<name>*.parquet``, be it a file or a folder.
+
+    A micro-batch takes files in the order they were written, up to ``batch_bytes``
+    (at least one file).
+    """
+    path = f"{landing_dir.rstrip('/')}/{name}*.parquet"
+    schema: StructType = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def batch_folder(table_dir: str, batch_id: int) -> str:

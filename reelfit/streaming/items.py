@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from reelfit.operators.merge import latest_per_key
 from reelfit.session import run_folder
 from reelfit.sources.tables import usable_ratings
-from reelfit.streaming.common import batch_folder, read_batches, run_until_caught_up, table_stream, write_batch
+from reelfit.streaming.common import BATCH_BYTES, batch_folder, read_batches, run_until_caught_up, table_stream, write_batch
 
 STATS_SCHEMA = "item_id bigint, n bigint, s double, batch_id bigint"
 
 
-def _running_sums(spark: SparkSession, landing_dir: str, max_files_per_trigger: int) -> DataFrame:
-    ratings = usable_ratings(table_stream(spark, landing_dir, "ratings", max_files_per_trigger))
+def _running_sums(spark: SparkSession, landing_dir: str, batch_bytes: int) -> DataFrame:
+    ratings = usable_ratings(table_stream(spark, landing_dir, "ratings", batch_bytes))
     return ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
 
 
@@ -56,7 +56,7 @@ def run_item_stream(
     out_dir: str,
     checkpoint: str,
     refresh_effects: bool = False,
-    max_files_per_trigger: int = 1,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Update running item sums from newly landed rating files; optionally refresh effects.
 
@@ -66,7 +66,7 @@ def run_item_stream(
     across batches is its current statistics.  A checkpoint belongs to one
     mode: Spark does not let a query switch its output mode on restart.
     """
-    sums = _running_sums(spark, landing_dir, max_files_per_trigger)
+    sums = _running_sums(spark, landing_dir, batch_bytes)
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         write_batch(rows.select("item_id", "n", "s"), f"{out_dir}/item_sums", batch_id)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from reelfit.session import run_folder
 from reelfit.sources.lines import outcome, QUARANTINE_COLUMNS, RATING_LINE_COLUMNS, parse_lines
-from reelfit.streaming.common import read_batches, run_until_caught_up, table_stream, write_batch
+from reelfit.streaming.common import BATCH_BYTES, read_batches, run_until_caught_up, table_stream, write_batch
 
 def run_rating_lines_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
 ) -> None:
     """Parse newly landed rating-line files into ``out_dir/lines`` (by batch and outcome)."""
-    lines = table_stream(spark, landing_dir, "rating_lines", max_files_per_trigger)
+    lines = table_stream(spark, landing_dir, "rating_lines", batch_bytes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch.select("file_name", "line_no", "line"), "ratings")

@@ -2,7 +2,7 @@ import datetime as dt
 import io
 import zipfile
 
-from conftest import rows_of
+from table_helpers import rows_of
 
 from reelfit.plans import ingest
 from reelfit.session import write_table
@@ -132,3 +132,25 @@ def test_chunked_members_give_the_lines_of_the_whole_text(spark):
     assert got == sorted(want)
     present = {r[0] for r in rows_of(chunked.select("member"))}
     assert present == set(members)
+
+
+def test_damaged_member_leaves_the_others_readable(spark, scratch):
+    # A made-up archive whose README is corrupted in place.
+    content = _zip({"export/ratings.dat": "1::10::4::900000000\n", "export/movies.dat": "10::T::A\n", "export/README.txt": "made up text"})
+    damaged = content.replace(b"made up text", b"made up TEXT")
+    t0 = dt.datetime(2009, 1, 1, tzinfo=UTC)
+    rows = [(1, "d-1.zip", t0, damaged), (2, "d-2.zip", t0, b"no zip")]
+    df = spark.createDataFrame(rows, "archive_id bigint, file_name string, received_at timestamp, content binary")
+    write_table(df, f"{scratch}/archives.parquet")
+    lines = {tuple(r) for r in rows_of(ingest.archive_member_lines(spark, scratch))}
+    assert {r[1] for r in lines} == {"export/ratings.dat", "export/movies.dat"}
+    assert {r[0]: r[3] for r in rows_of(ingest.archive_inventory(spark, scratch))} == {1: "ok", 2: "unreadable"}
+
+
+def test_lines_are_split_in_linear_time(spark):
+    from reelfit.sources.archives import MEMBER_SCHEMA, member_lines
+
+    text = "1::10::4::900000000\n" * 300_000
+    members = spark.createDataFrame([(1, "a.zip", True, "x/ratings.dat", 1, text)], MEMBER_SCHEMA)
+    last = member_lines(members).selectExpr("count(*)", "max(line_no)").first()
+    assert tuple(last) == (300_000, 300_000)

@@ -2,7 +2,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same, data_dir, duck, rows_of
+from table_helpers import assert_same, data_dir, duck, rows_of
 
 from reelfit.operators.effects import fit_effects
 from reelfit.plans import modelling

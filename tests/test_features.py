@@ -1,4 +1,4 @@
-from conftest import rows_of
+from table_helpers import rows_of
 
 from reelfit.operators.enrich import item_features
 

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_helpers import rows_of
 
 from reelfit.functions.scoring import finalize_prediction, rmse
 from reelfit.functions.text import (

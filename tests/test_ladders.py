@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_dir, rows_of
+from table_helpers import data_dir, rows_of
 
 from reelfit.plans import modelling, splitting
 from reelfit.plans.common import written_training_rows

@@ -1,4 +1,4 @@
-from conftest import rows_of
+from table_helpers import rows_of
 
 from reelfit.sources.lines import parse_lines, quarantined_rows, typed_rows
 
@@ -61,3 +61,16 @@ def test_movie_lines_keep_text_as_is(spark):
     assert good[4] == (7, "Lead Zero (2001)", "D")
     assert good[7] == (8, "Empty Genres (2003)", "")
     assert bad == {5: "bad_id", 6: "empty"}
+
+
+def test_only_one_carriage_return_is_dropped(spark):
+    from pyspark.sql import functions as F
+
+    from reelfit.sources.lines import parse_movie_line, parse_rating_line
+
+    # Made-up lines with doubled and inner carriage returns.
+    lines = spark.createDataFrame([("1::2::3.5::99\r",), ("1::2::3.5::99\r\r",), ("1\r::2::3.5::99",)], "line string")
+    assert [r[0] for r in rows_of(lines.select(parse_rating_line(F.col("line"))["reason"]))] == [None, "bad_ts", "bad_user"]
+    films = spark.createDataFrame([("12::T::A\r\r",), ("12\r::T::A",)], "line string")
+    parsed = rows_of(films.select(parse_movie_line(F.col("line")).alias("p")).select("p.genres", "p.reason"))
+    assert parsed == [("A\r", None), ("A", "bad_id")]

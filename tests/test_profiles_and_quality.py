@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same, data_dir, duck, rows_of
+from table_helpers import assert_same, data_dir, duck, rows_of
 
 from reelfit.plans import ingest, profiling, quality
 from reelfit.plans import reference_queries as sql

@@ -3,7 +3,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import assert_same, data_dir, duck, rows_of
+from table_helpers import assert_same, data_dir, duck, rows_of
 
 from reelfit.plans import ingest
 from reelfit.plans import reference_queries as sql
@@ -71,3 +71,11 @@ def test_item_stream_without_refresh_keeps_changed_rows_only(spark, scratch):
     sums = items.current_item_sums(spark, out)
     stats = sums.select("item_id", "n", (F.col("s") / F.col("n")).alias("mean_rating"))
     assert_same(rows_of(stats), duck(data_dir("sf0.001"), sql.STREAM_ITEM_RUNNING_STATS_SQL))
+
+
+def test_item_stream_reads_a_table_stored_as_a_folder(spark, scratch):
+    ratings = spark.read.parquet(f"{data_dir('sf0.001')}/ratings.parquet")
+    ratings.repartition(3).write.parquet(f"{scratch}/landing/ratings.parquet")
+    items.run_item_stream(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp")
+    stats = items.current_item_sums(spark, f"{scratch}/out").select("item_id", "n", (F.col("s") / F.col("n")).alias("mean_rating"))
+    assert_same(rows_of(stats), duck(data_dir("sf0.001"), sql.STREAM_ITEM_RUNNING_STATS_SQL))
