@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from corpus_helpers import ODD_TEXTS, by_id, documents, prose, words
 from reelfit.llm import (
     chunk_encoding,
@@ -164,3 +165,20 @@ def test_packing_covers_every_token_within_the_budget(spark):
     batches = got.groupby(["bucket_length", "batch"])["slot"].agg(["size", "nunique"])
     assert (batches["size"] == batches["nunique"]).all()
     assert (batches["size"] * batches.index.get_level_values(0) <= 400).all()
+
+
+def test_one_of_several_repeated_rows_stays(spark):
+    rows = [(1, prose(6, 40)), *[(2, prose(7, 40))] * 3, (3, "other"), (3, "third"), (None, "x"), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    once = sorted(set(rows[:-2])) + rows[-2:]
+    for stage in (corpus_pipeline.distinct_documents, corpus_pipeline.different_documents):
+        got = [tuple(r) for r in stage(spark, docs, "").collect()]
+        assert sorted(got, key=str) == sorted(once, key=str)
+
+
+def test_repeated_rows_are_not_multiplied_when_passages_are_cut(spark):
+    passage = prose(6, 40)
+    rows = [(1, f"{passage} first"), *[(2, f"second {passage}")] * 3, (3, "other"), (3, "third")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted(tuple(r) for r in corpus_pipeline.unrepeated_texts(spark, docs, "").collect())
+    assert got == [(1, f"{passage} first"), (2, "second "), (3, "other"), (3, "third")]
