@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelfit.llm.exact_dedup import mark_copies
 from reelfit.llm.line_quality import score_documents
 from reelfit.llm.near_dedup import find_near_duplicates
-from reelfit.llm.packing import pack
+from reelfit.llm.packing import pack, read_tokenizer
 from reelfit.llm.repeated_passages import remove_repeats
 from reelfit.llm.tables import Steps
 from reelfit.sources.tables import read_table
@@ -86,7 +86,7 @@ def unrepeated_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def packed_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Assign the remaining texts to padded batches."""
-    return pack(docs)
+    return pack(docs, read_tokenizer())
 
 
 STAGES = [

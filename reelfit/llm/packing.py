@@ -1,5 +1,6 @@
 """Pack documents of different lengths into batches with little padding.
 
+Lengths are counts of a tokenizer's ids, the tokens that a model reads.
 The lengths of all pieces form one histogram.  Dynamic programming over it
 chooses the bucket lengths for which padding every piece to its bucket costs
 the fewest tokens.  Inside each bucket, pieces are gathered into batches that
@@ -8,12 +9,18 @@ hold at most ``token_budget`` padded tokens.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reelfit.llm.tables import Steps
+from reelfit.llm.text_arrays import row_blocks
+from reelfit.llm.word_encoder import WordEncoder
 from reelfit.sources.tables import read_table
 
 MAX_LENGTH = 2048
@@ -21,6 +28,8 @@ BUCKETS = 12
 TOKEN_BUDGET = 65536
 # Pieces numbered in one task; a bucket with more is split into several parts.
 PIECES_PER_PART = 100_000
+ENCODE_BYTES = 8 << 20
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def bucket_lengths(lengths, counts, buckets: int) -> list[int]:
@@ -55,33 +64,49 @@ def bucket_lengths(lengths, counts, buckets: int) -> list[int]:
     return sorted(chosen)
 
 
+def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """doc_id and the number of ids (``tokens``) of every row; a null text has none."""
+
+    def count(batches):
+        encoder = None
+        for batch in batches:
+            encoder = encoder or WordEncoder(tokenizer_json)
+            for first, last, texts in row_blocks(batch["text"], ENCODE_BYTES):
+                counts = pa.array(encoder.count(texts), pa.int64())
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][first:last], counts], names=["doc_id", "tokens"])
+
+    schema = docs.select("doc_id", F.lit(0).cast("long").alias("tokens")).schema
+    return docs.select("doc_id", "text").mapInArrow(count, schema)
+
+
 def pack(
     docs: DataFrame,
+    tokenizer_json: str,
     max_length: int = MAX_LENGTH,
     buckets: int = BUCKETS,
     token_budget: int = TOKEN_BUDGET,
 ) -> DataFrame:
     """Assign every piece of ``docs`` (doc_id, text) to a batch.
 
-    Tokens are words between white space.  A document longer than
+    Tokens are the ids that the tokenizer, given as the content of its file,
+    makes of a text, without special ones around it.  A document longer than
     ``max_length`` tokens is cut into pieces of that length and a rest.
     Returns one row per piece: doc_id, piece (from 0), first_token, n_tokens,
     bucket_length, batch (numbered within its bucket) and slot (the place in
-    the batch).  A document without words, or with a null text, gives one piece
+    the batch).  A document with an empty or null text gives one piece
     of no tokens in the shortest bucket.  Repeated rows are packed once each;
     other columns are not read.  An empty table gives an empty result.
     """
     steps = Steps(docs.sparkSession, "packing")
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^ \t-\r]+"))
-    last = F.floor(F.greatest(F.col("words") - 1, F.lit(0)) / max_length)
+    last = F.floor(F.greatest(F.col("tokens") - 1, F.lit(0)) / max_length)
     pieces = steps.write(
-        docs.select("doc_id", words.alias("words"))
-        .select("doc_id", "words", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("piece"))
+        count_tokens(docs, tokenizer_json)
+        .select("doc_id", "tokens", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("piece"))
         .select(
             "doc_id",
             "piece",
             (F.col("piece") * max_length).alias("first_token"),
-            F.least(F.col("words") - F.col("piece") * max_length, F.lit(max_length)).cast("long").alias("n_tokens"),
+            F.least(F.col("tokens") - F.col("piece") * max_length, F.lit(max_length)).cast("long").alias("n_tokens"),
         ),
         "pieces",
     )
@@ -119,6 +144,11 @@ def pack(
     )
 
 
-def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_tokenizer(tokenizer_dir: str | None = None) -> str:
+    """Content of the tokenizer file that lengths are counted with."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER).read_text()
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Batches for all of ``documents``; see :func:`pack`."""
-    return pack(read_table(spark, data_dir, "documents"))
+    return pack(read_table(spark, data_dir, "documents"), read_tokenizer(tokenizer_dir))

@@ -99,10 +99,19 @@ class WordEncoder:
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row (unsigned 32-bit), and how many each text has."""
+        words, counts, per_text = self._known_words(texts)
+        return gather(self.ids, self.starts[words], counts), per_text
+
+    def count(self, texts: pa.LargeStringArray) -> np.ndarray:
+        """How many ids each text has."""
+        return self._known_words(texts)[2]
+
+    def _known_words(self, texts: pa.LargeStringArray):
+        """Cache numbers of all pieces in a row, how many ids each has, and how many each text has."""
         pieces, n_pieces = self._pieces(texts)
         coded = pieces.dictionary_encode()
         words = self._learn(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy(zero_copy_only=False)]
         counts = self.starts[words + 1] - self.starts[words]
         before = np.concatenate([[0], np.cumsum(counts)])
         ends = np.cumsum(n_pieces)
-        return gather(self.ids, self.starts[words], counts), before[ends] - before[ends - n_pieces]
+        return words, counts, before[ends] - before[ends - n_pieces]

@@ -160,8 +160,12 @@ def test_url_rules(spark):
 
 def test_packing_covers_every_token_within_the_budget(spark):
     assert packing.bucket_lengths([1, 2, 10], [5, 5, 1], 2) == [2, 10]
-    got = packing.pack(documents(spark, ODD_TEXTS), max_length=100, buckets=3, token_budget=400).toPandas()
-    assert got.groupby("doc_id")["n_tokens"].sum().tolist() == [len(words(t)) for t in ODD_TEXTS]
+    content, tokenizer = tokenizer_file("byte_bpe_50k.json")
+    texts = [*ODD_TEXTS, prose(8, 300).replace(" ", "")]
+    got = packing.pack(documents(spark, texts), content, max_length=100, buckets=3, token_budget=400).toPandas()
+    lengths = [len(tokenizer.encode(t or "", add_special_tokens=False).ids) for t in texts]
+    assert got.groupby("doc_id")["n_tokens"].sum().tolist() == lengths
+    assert got["n_tokens"].max() == 100
     batches = got.groupby(["bucket_length", "batch"])["slot"].agg(["size", "nunique"])
     assert (batches["size"] == batches["nunique"]).all()
     assert (batches["size"] * batches.index.get_level_values(0) <= 400).all()
