@@ -6,8 +6,8 @@ forward-backward algorithm gives each line's probability of being good; their
 mean, weighted by the lines' lengths, is the quality of the document.
 
 The weights are fitted by gradient ascent on a bounded sample of labelled
-documents (``TRAINING_DOCS`` documents, ``TRAINING_LINES`` lines); all lines of
-a document carry its label.  Every document is then scored in parallel.
+documents (``TRAINING_DOCS``), each with its whole text; all lines of a document
+carry its label.  Every document is then scored in parallel.
 """
 
 from __future__ import annotations
@@ -21,9 +21,8 @@ from reelfit.llm.tables import texts_of
 from reelfit.llm.text_arrays import text_blocks, word_hashes
 from reelfit.sources.tables import read_table
 
-# The fit uses at most so many documents, and so many of each one's lines.
+# The fit uses at most so many documents.
 TRAINING_DOCS = 6_000
-TRAINING_LINES = 64
 STEPS = 150
 RIDGE = 1e-5
 STICKY = 5.0
@@ -152,10 +151,7 @@ def train(docs: DataFrame, labels: DataFrame):
                     {
                         "doc_id": batch["doc_id"][first:last],
                         "quality": batch["quality"][first:last],
-                        "rows": [
-                            rows[a : min(b, a + TRAINING_LINES)].astype(np.float32).tobytes()
-                            for a, b in zip(firsts, firsts[1:])
-                        ],
+                        "rows": [rows[a:b].astype(np.float32).tobytes() for a, b in zip(firsts, firsts[1:])],
                     }
                 )
 

@@ -107,6 +107,15 @@ def test_quality_model_learns_from_labels(spark):
     assert unlabelled.filter("abs(score - 0.5) > 1e-9").count() == 0
 
 
+def test_quality_model_learns_from_the_end_of_long_texts(spark):
+    # Made-up texts: all start alike, and only the later lines tell good from bad.
+    start = f"{prose(1, 8)}.\n" * 70
+    texts = [start + (f"{prose(i, 8)}.\n" if i % 2 else f"{prose(i, 8).upper()} | | |\n") * 200 for i in range(60)]
+    labels = spark.createDataFrame([(i + 1, i % 2) for i in range(60)], "doc_id bigint, quality int")
+    got = by_id(line_quality.score_documents(documents(spark, texts), labels))
+    assert all(got[i + 1]["predicted"] == i % 2 for i in range(60))
+
+
 def test_ngram_base_counts_are_exact_and_copies_score_higher(spark):
     texts = [prose(i, 50) for i in range(40)]
     texts += [*ODD_TEXTS[:6], *texts]
