@@ -7,8 +7,6 @@ the size of an Arrow batch; one text longer than that is a block of its own.
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -66,13 +64,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@functools.cache
+_BYTE_VALUES: dict[tuple[bool, int], np.ndarray] = {}
+
+
 def byte_values(lower: bool, seed: int = 0) -> np.ndarray:
     """A random 64-bit value for each byte; with ``lower``, A-Z count as a-z."""
+    if (lower, seed) in _BYTE_VALUES:
+        return _BYTE_VALUES[lower, seed]
     code = np.arange(256, dtype=np.uint64)
     if lower:
         code[65:91] += np.uint64(32)
-    return mix((code + np.uint64(1 + 1000 * seed)) * np.uint64(BASE))
+    values = _BYTE_VALUES[lower, seed] = mix((code + np.uint64(1 + 1000 * seed)) * np.uint64(BASE))
+    return values
 
 
 _POWERS: dict[int, np.ndarray] = {}
@@ -104,13 +107,14 @@ SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray):
+def word_spans(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = SEPARATOR):
     """Start and end of every word, and the index of each text's first word (with the end).
 
-    A word is a run of bytes other than the ASCII space and 0x09-0x0D, within one text.
+    A word is a run of bytes that ``separator`` does not mark, within one text; by default,
+    the ASCII space and 0x09-0x0D separate words.
     """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SEPARATOR[data]
+    inside[1:-1] = ~separator[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     starts = np.flatnonzero(inside[1:] & (cut | ~inside[:-1]))

@@ -21,8 +21,9 @@ import pyarrow.compute as pc
 CACHE_WORDS = 1_000_000
 # White space that the tokenizer may see as one run.
 LONG_RUN = r"[\s\v\x{85}\p{Z}]{3}|[\s\v\x{85}\p{Z}]{2}$"
-# A full stop or comma is never merged with the letter before it.
-LETTER_AND_MARK = r"(\pL)([.,])"
+# A full stop or comma is never merged with the letter before it.  The dotted capital I is
+# left out: its lower-case form ends in a combining dot, which is no letter.
+LETTER_AND_MARK = r"([^\PL\x{130}])([.,])"
 RARE_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　\0]")
 RUN_AND_WORD = re.compile(r"[ \t-\r]+[^ \t-\r]*|[^ \t-\r]+")
 
