@@ -42,6 +42,12 @@ def finalize_prediction_sql(raw: str) -> str:
     )
 
 
+def nearest_star(raw: Column) -> Column:
+    """The value of the rating scale nearest to a prediction; of two equally near ones the greater."""
+    half_stars = F.floor(2 * raw + 0.5 + 1e-9)
+    return F.greatest(F.lit(SCALE_MIN), F.least(F.lit(SCALE_MAX), half_stars / 2))
+
+
 def squared_error(label: Column, pred: Column) -> Column:
     return F.pow(label - pred, F.lit(2.0))
 

@@ -55,3 +55,15 @@ def merge_rating_pairs(current: DataFrame | None, ratings: DataFrame) -> DataFra
         F.max("best").alias("best"), F.sum("n_rows").alias("n_rows")
     )
     return merged.select("user_id", "item_id", "best.rating", "best.ts", "n_rows")
+
+
+def newest_ratings(current: DataFrame, delivered: DataFrame) -> DataFrame:
+    """One rating per user and film: the latest, and of equally late ones the greatest."""
+    best = F.max(F.struct("ts", "rating")).alias("best")
+    merged = current.unionByName(delivered).groupBy("user_id", "item_id").agg(best)
+    return merged.select("user_id", "item_id", "best.rating", "best.ts")
+
+
+def replace_items(current: DataFrame, delivered: DataFrame) -> DataFrame:
+    """``current`` without the rows of delivered items, and the delivered rows."""
+    return current.join(delivered.select("item_id"), "item_id", "left_anti").unionByName(delivered)

@@ -108,8 +108,8 @@ def _archive_inputs(spark: SparkSession, data_dir: str, work: str):
     return flags, members
 
 
-def _ingest_archive_member(spark: SparkSession, data_dir: str, member: str, kind: str, job: str):
-    work = run_folder(spark, job)
+def ingest_archive_member(spark: SparkSession, data_dir: str, member: str, kind: str, work: str):
+    """(typed, quarantined) lines of one member of each first upload, with their archive_id."""
     _, members = _archive_inputs(spark, data_dir, work)
     chosen = members.filter(is_top_member(F.col("member"), member))
     lines = member_lines(chosen).select("archive_id", "file_name", "line_no", "line")
@@ -122,13 +122,13 @@ def ingest_archive_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     Repeat uploads are skipped, unreadable archives and members are recorded, and lines
     that do not parse are quarantined with their archive and line number.
     """
-    typed, _ = _ingest_archive_member(spark, data_dir, RATING_MEMBER, "ratings", "archive_ratings")
+    typed, _ = ingest_archive_member(spark, data_dir, RATING_MEMBER, "ratings", run_folder(spark, "archive_ratings"))
     return typed.select(*RATING_LINE_COLUMNS)
 
 
 def ingest_archive_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed catalogue rows from the movies.dat member of each first upload."""
-    typed, _ = _ingest_archive_member(spark, data_dir, CATALOGUE_MEMBER, "movies", "archive_movies")
+    typed, _ = ingest_archive_member(spark, data_dir, CATALOGUE_MEMBER, "movies", run_folder(spark, "archive_movies"))
     return typed.select(*MOVIE_LINE_COLUMNS)
 
 
@@ -202,7 +202,7 @@ def unified_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         *RATING_COLUMNS,
     )
     lines, _ = parse_delivery(spark, data_dir, "rating_lines", "ratings", f"{work}/lines")
-    archived, _ = _ingest_archive_member(spark, data_dir, RATING_MEMBER, "ratings", "unified_archive")
+    archived, _ = ingest_archive_member(spark, data_dir, RATING_MEMBER, "ratings", f"{work}/archives")
     parts = [table_rows]
     for source, typed in (("lines", lines), ("archive", archived)):
         parts.append(typed.select(F.lit(source).alias("source"), *RATING_LINE_COLUMNS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfit.functions.scoring import rmse
+from reelfit.functions.scoring import nearest_star, rmse
 from reelfit.operators.effects import STANDARD_EFFECTS, EffectsModel, fit_effects
 from reelfit.operators.enrich import ENRICHED_COLUMNS, enrich
 from reelfit.operators.enrich import item_features as catalogue_features
@@ -16,10 +16,12 @@ from reelfit.operators.evaluation import (
     rmse_by_group,
     worst_errors,
 )
+from reelfit.operators.penalties import penalised_errors
+from reelfit.operators.recommend import recommend_items
 from reelfit.plans.common import written_training_rows
 from reelfit.plans.splitting import build_three_way_split, time_holdout_sides
 from reelfit.session import run_folder, write_table
-from reelfit.sources.tables import read_catalogue
+from reelfit.sources.tables import read_catalogue, read_ratings, read_usable_ratings
 
 SCORE_KEEP = ["user_id", "item_id", "rating", "ts", "title", "genres"]
 
@@ -215,17 +217,62 @@ def validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def time_holdout_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ladder of a model fitted on pre-2009 ratings and scored on 2009 ratings."""
-    work = run_folder(spark, "time_ladder")
+def _time_holdout_rows(spark: SparkSession, data_dir: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """The modelling rows of ratings before 2009 and of those held out from 2009 on."""
     sides = time_holdout_sides(spark, data_dir, work)
     rows = write_table(
         enrich(sides.select("user_id", "item_id", "rating", "ts", "split"), read_catalogue(spark, data_dir)),
         f"{work}/rows",
     )
-    model = fit_effects(rows.filter(F.col("split") == "train"), f"{work}/model")
-    scored = model.score(rows.filter(F.col("split") == "holdout"), keep=[*SCORE_KEEP, "split"])
-    metrics = rmse_by_group(scored, model.mu, "split")
+    return rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "holdout")
+
+
+def time_holdout_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ladder of a model fitted on pre-2009 ratings and scored on 2009 ratings."""
+    work = run_folder(spark, "time_ladder")
+    train, holdout = _time_holdout_rows(spark, data_dir, work)
+    model = fit_effects(train, f"{work}/model")
+    metrics = rmse_by_group(model.score(holdout, keep=[*SCORE_KEEP, "split"]), model.mu, "split")
     plan = [(f"m{k}", "holdout") for k in range(7)] + [("final", "holdout")]
     return ladder_frame(spark, ladder_rows(metrics, plan))
 
+
+def half_star_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each held-out rating of 2009 met each prediction, both in half stars.
+
+    Predictions are rounded to the nearest star value as users give them, before clamping
+    and snapping; of two equally near ones the greater counts.
+    """
+    work = run_folder(spark, "half_stars")
+    train, holdout = _time_holdout_rows(spark, data_dir, work)
+    scored = fit_effects(train, f"{work}/model").score(holdout, keep=["rating"])
+    return scored.groupBy("rating", nearest_star(F.col("raw")).alias("star")).agg(F.count(F.lit(1)).alias("n"))
+
+
+PENALTIES = list(range(11))
+
+
+def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error on 2009 ratings for each penalty on the effects of small groups, and the best one.
+
+    Errors within 1e-9 of each other are ties, which the smallest penalty wins.
+    """
+    work = run_folder(spark, "penalties")
+    train, holdout = _time_holdout_rows(spark, data_dir, work)
+    errors = penalised_errors(train, holdout, PENALTIES, f"{work}/models")
+    known = {p: e for p, e in errors.items() if e is not None}
+    best = min((p for p, e in known.items() if e < min(known.values()) + 1e-9), default=None)
+    rows = [(p, e, p == best) for p, e in errors.items()]
+    return spark.createDataFrame(rows, "penalty int, rmse double, best boolean")
+
+
+def recommend_unseen_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten films of the catalogue with the greatest predictions that each user has not rated.
+
+    Users are those with a usable rating; a film counts as rated by any row of the ratings.
+    """
+    work = run_folder(spark, "recommendations")
+    ratings = read_ratings(spark, data_dir)
+    users = read_usable_ratings(spark, data_dir).select("user_id").distinct()
+    model = fit_on_training_rows(spark, data_dir)
+    return recommend_items(model, read_catalogue(spark, data_dir), ratings, users, work)

@@ -323,8 +323,8 @@ w AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY file_name DESC,
 SELECT file_name, line_no, item_id, title, genres FROM w WHERE k = 1
 """
 
-# The ladder of a model fitted on ratings before 2009 and scored on 2009 ratings, after repair.
-TIME_HOLDOUT_LADDER_SQL = (
+# Ratings of 2009, after repair, scored by a model fitted on the ratings before.
+TIME_HOLDOUT_SCORED_CTE = (
     EFFECT_CHAIN_CTE.replace(
         f"WITH u AS ({USABLE_RATINGS_SQL})",
         f"WITH u AS (SELECT user_id, item_id, rating, ts FROM ({COLD_START_REPAIR_SQL}) WHERE split = 'train')",
@@ -335,9 +335,58 @@ h AS (SELECT hu.user_id, hu.item_id, hu.rating, hu.ts, m.title, m.genres, m.titl
              m.title_spaces, m.genre_seps, m.year, m.is_multi_genre
       FROM hu LEFT JOIN m ON hu.item_id = m.item_id),"""
     + SCORING_TEMPLATE.format(rows="h")
-    + LADDER_SELECT
-    + "SELECT step, method, 'holdout' AS split, rmse FROM ladder"
 )
+TIME_HOLDOUT_LADDER_SQL = (
+    TIME_HOLDOUT_SCORED_CTE + LADDER_SELECT + "SELECT step, method, 'holdout' AS split, rmse FROM ladder"
+)
+
+# How often each rating met each predicted half star; of two equally near ones the greater.
+HALF_STAR_CONFUSION_SQL = TIME_HOLDOUT_SCORED_CTE + """
+SELECT rating, greatest(0.5, least(5.0, floor(2 * raw + 0.5 + 1e-9) / 2)) AS star, count(*) AS n
+FROM scored GROUP BY 1, 2
+"""
+
+
+def _penalised(penalty: int) -> str:
+    """The final error of the same model, its effects shrunk by ``penalty``."""
+    ladder = TIME_HOLDOUT_LADDER_SQL
+    for residual in ("res", "t.rating - mu.mu"):
+        ladder = ladder.replace(f"avg({residual})", f"sum({residual}) / (count(*) + {penalty})")
+    return f"SELECT {penalty} AS penalty, rmse FROM ({ladder}) WHERE step = 8"
+
+
+PENALTY_SEARCH_SQL = f"""
+WITH errors AS ({" UNION ALL ".join(map(_penalised, range(11)))})
+SELECT penalty, rmse,
+       coalesce(penalty = (SELECT min(penalty) FROM errors WHERE rmse < (SELECT min(rmse) FROM errors) + 1e-9), false)
+         AS best
+FROM errors
+"""
+
+# Delivered ratings scored by the model of the ratings before; their films may be new.
+SCORE_DELIVERY_SQL = EFFECT_CHAIN_CTE + f""",
+d AS ({INGEST_RATING_LINES_SQL}),
+c AS (SELECT item_id, title, genres FROM ({CATALOGUE_FROM_LINES_LATEST_SQL})),
+films AS (SELECT * FROM c
+          UNION ALL SELECT item_id, title, genres FROM movies WHERE item_id NOT IN (SELECT item_id FROM c)),
+dt AS (SELECT d.*, f.* EXCLUDE (item_id)
+       FROM d LEFT JOIN ({ITEM_FEATURES_SQL.replace("FROM movies", "FROM films")}) f ON d.item_id = f.item_id),
+""" + SCORING_TEMPLATE.format(rows="dt") + """
+SELECT file_name, line_no, user_id, item_id, rating, ts, title, genres, raw, pred FROM scored
+"""
+
+# The ten films that each user has not rated and the model predicts the most stars for.
+RECOMMEND_UNSEEN_ITEMS_SQL = EFFECT_CHAIN_CTE + """,
+open_films AS (
+  SELECT users.user_id, m.* FROM (SELECT DISTINCT user_id FROM u) users CROSS JOIN m
+  WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = users.user_id AND r.item_id = m.item_id)
+),
+""" + SCORING_TEMPLATE.format(rows="open_films") + """,
+best AS (SELECT user_id, item_id, max(raw) AS raw, max(pred) AS pred FROM scored GROUP BY user_id, item_id),
+placed AS (SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(raw, 9) DESC, item_id) AS INTEGER) AS rank,
+                  item_id, raw, pred FROM best)
+SELECT * FROM placed WHERE rank <= 10
+"""
 
 # Rating lines that do not parse, with the first reason that applies.
 RATING_LINES_QUARANTINE_SQL = """
