@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelfit.session import write_table
+
 # Rows of one part when a table is created.
 ROWS_PER_PART = 4_000_000
 
@@ -53,6 +55,20 @@ class Store:
         """Table ``name`` of the latest version."""
         return self.rows(self.latest()[1][name])
 
+    def take_in(self, name: str, delivery: DataFrame, keys: list[str], combine: Callable) -> DataFrame:
+        """Publish table ``name`` with ``delivery`` merged in, and return it.
+
+        ``combine`` is as for :meth:`merge`; its first argument is None for a new table.
+        """
+        table = self.latest()[1].get(name)
+        if table is None:
+            first = write_table(combine(None, delivery), f"{self.path}/first/{uuid.uuid4().hex}")
+            table = self.create(first, keys)
+        else:
+            table = self.merge(table, delivery, combine)
+        self.publish(**{name: table})
+        return self.read(name)
+
     # ------------------------------------------------------------------ tables
     def create(self, df: DataFrame, keys: list[str], rows_per_part: int = ROWS_PER_PART) -> dict:
         """Write ``df``, which is read twice, in parts and return its entry for :meth:`publish`."""

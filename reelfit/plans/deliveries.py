@@ -63,7 +63,7 @@ def merge_rating_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, f"{work}/store")
     store.publish(ratings=stored_ratings(spark, data_dir, store))
     for delivery in rating_deliveries(spark, data_dir, work):
-        store.publish(ratings=store.merge(store.latest()[1]["ratings"], delivery, newest_ratings))
+        store.take_in("ratings", delivery, ["user_id", "item_id"], newest_ratings)
     return store.read("ratings")
 
 
@@ -77,7 +77,7 @@ def merge_catalogue_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, f"{work}/store")
     store.publish(catalogue=stored_catalogue(spark, data_dir, store))
     for delivery in catalogue_deliveries(spark, data_dir, work):
-        store.publish(catalogue=store.merge(store.latest()[1]["catalogue"], delivery, replace_items))
+        store.take_in("catalogue", delivery, ["item_id"], replace_items)
     return store.read("catalogue")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.operators.merge import merge_rating_pairs, upsert_latest
+from reelfit.operators.stored import Store
 from reelfit.session import run_folder, write_table
 from reelfit.sources.archives import (
     CATALOGUE_MEMBER,
@@ -65,29 +66,34 @@ def ingest_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.select(*MOVIE_LINE_COLUMNS)
 
 
-def catalogue_from_lines_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalogue_from_lines_latest(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """One current catalogue row per item: its last line in delivery order.
 
-    Delivery order is file_name, then line_no.  The merged catalogue is
-    written as a table keyed by item_id; a later delivery is merged into it
-    with :func:`upsert_latest` in the same way.
+    Delivery order is file_name, then line_no.  The lines are merged into the table
+    ``catalogue_lines`` of ``store`` (by default a new one), which keeps the last line of
+    each item over all deliveries.
     """
     work = run_folder(spark, "catalogue_latest")
     typed, _ = parse_delivery(spark, data_dir, "movie_lines", "movies", work)
-    merged = upsert_latest(None, typed.select(*MOVIE_LINE_COLUMNS), ["item_id"], ["file_name", "line_no"])
-    return write_table(merged, f"{work}/catalogue").select(*MOVIE_LINE_COLUMNS)
 
+    def last_lines(current: DataFrame | None, lines: DataFrame) -> DataFrame:
+        return upsert_latest(current, lines, ["item_id"], ["file_name", "line_no"])
 
-def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = store or Store(spark, f"{work}/store")
+    merged = store.take_in("catalogue_lines", typed.select(*MOVIE_LINE_COLUMNS), ["item_id"], last_lines)
+    return merged.select(*MOVIE_LINE_COLUMNS)
+
+
+def latest_rating_per_pair(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The latest rating of each user for each item, with the pair's row count.
 
-    Only usable rows with a time take part; among rows tied on time the
-    greatest rating wins.  The result is written as a table keyed by
-    (user_id, item_id).
+    Only usable rows with a time take part; among rows tied on time the greatest rating
+    wins.  The ratings are merged into the table ``latest_ratings`` of ``store`` (by default a
+    new one), keyed by user_id and item_id.
     """
-    work = run_folder(spark, "latest_pair")
+    store = store or Store(spark, f"{run_folder(spark, 'latest_pair')}/store")
     rows = read_usable_ratings(spark, data_dir).filter(F.col("ts").isNotNull())
-    return write_table(merge_rating_pairs(None, rows), f"{work}/latest")
+    return store.take_in("latest_ratings", rows, ["user_id", "item_id"], merge_rating_pairs)
 
 
 # ------------------------------------------------------------------ archives

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.operators.enrich import item_features
+from reelfit.session import run_folder, write_table
 from reelfit.sources.tables import RATING_COLUMNS, on_scale, read_catalogue, read_ratings
 
 # Plausible rating times: 1995-01-01 00:00:00 to 2009-12-31 23:59:59 UTC.
@@ -20,9 +21,12 @@ class QualityGateError(RuntimeError):
     """Raised when a quality check counts more rows than its limit allows."""
 
 
-def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_quality_report(spark: SparkSession, data_dir: str, limits: dict[str, int] | None = None) -> DataFrame:
     """Fault counts of the ratings table, one row per check, zeros included.
 
+    With ``limits`` (check -> most rows allowed) the run fails when a count is over its
+    limit; see :func:`gate_quality`.
+
     One chain of aggregates, each combined partially per task and smaller
     than the one before: copies per distinct row; per (user, item) the
     copy-weighted checks, the repeats and the number of distinct times (a
@@ -64,7 +68,11 @@ def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(orphan, F.col("total")).otherwise(0)), F.lit(0)).alias("orphan_item"),
     )
     stack = ", ".join(f"'{c}', CAST({c} AS BIGINT)" for c in QUALITY_CHECKS)
-    return wide.selectExpr(f"stack({len(QUALITY_CHECKS)}, {stack}) AS (check, rows)")
+    report = wide.selectExpr(f"stack({len(QUALITY_CHECKS)}, {stack}) AS (check, rows)")
+    if limits:
+        report = write_table(report, f"{run_folder(spark, 'rating_quality')}/report")
+        gate_quality(report, limits)
+    return report
 
 
 def gate_quality(report: DataFrame, limits: dict[str, int]) -> dict[str, int]:

@@ -5,8 +5,12 @@ and parses the rating member of every readable archive in it, keeping the
 archive id on each row.  Whether an archive is a repeat upload is decided
 when the table is read, against every upload recorded so far, so a repeat
 is skipped even when it arrives in a later batch than the original, and
-even when uploads arrive out of time order.  Both records are written per
-batch id, so a batch replayed after a crash replaces its own output.
+even when uploads arrive out of time order.
+
+A landed file may hold many uploads.  Each micro-batch is therefore worked off in slices, in
+the order of upload, so a slice bounds what is open at a time whatever the size of a file.
+Both records are written per batch id and slice.  A batch replayed after a crash, even one
+inside a slice, meets the same slices again and replaces their output.
 """
 
 from __future__ import annotations
@@ -28,27 +32,59 @@ from reelfit.streaming.common import (
     read_batches,
     run_until_caught_up,
     table_stream,
-    write_batch,
 )
 
+
+# Archives of one slice.
+SLICE_ARCHIVES = 256
+
+
+def slices_by_upload(archives: DataFrame, slice_archives: int):
+    """Cut ``archives`` into DataFrames of at most ``slice_archives`` rows, earliest uploads first.
+
+    Only the last upload of each slice comes to the Spark driver.
+    """
+    order = F.struct("received_at", "archive_id")
+    rest = archives
+    while True:
+        last = rest.select(order.alias("upload")).orderBy("upload").limit(slice_archives).agg(F.max("upload")).first()[0]
+        if last is None:
+            return
+        upto = F.struct(F.lit(last["received_at"]).alias("received_at"), F.lit(last["archive_id"]).alias("archive_id"))
+        yield rest.filter(order <= upto)
+        rest = rest.filter(order > upto)
+
+
 def run_archive_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    batch_bytes: int = BATCH_BYTES,
+    slice_archives: int = SLICE_ARCHIVES,
 ) -> None:
-    """Record and parse newly landed archives into ``out_dir``."""
+    """Record and parse newly landed archives into ``out_dir``.
+
+    Keep ``slice_archives`` as it is while a batch is unfinished, so that its slices stay the same.
+    """
     archives = table_stream(spark, landing_dir, "archives", batch_bytes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        uploads = batch.select(
+        for i, part in enumerate(slices_by_upload(batch, slice_archives)):
+            handle_slice(part, lambda table: f"{batch_folder(f'{out_dir}/{table}', batch_id)}/slice={i}")
+
+    def handle_slice(part: DataFrame, folder) -> None:
+        uploads = part.select(
             "archive_id", "file_name", "received_at", F.sha2(F.col("content"), 256).alias("digest")
         )
-        # The archives are opened once per batch: their member chunks are written
-        # to the batch's own folder (replaced on replay) and read for both outputs.
-        members = write_table(archive_members(batch), batch_folder(f"{out_dir}/members", batch_id))
+        # The archives are opened once: their member chunks are written to the
+        # slice's own folder (replaced on replay) and read for both outputs.
+        members = write_table(archive_members(part), folder("members"))
         readable = members.groupBy("archive_id").agg(F.bool_or("readable").alias("readable"))
-        write_batch(uploads.join(readable, "archive_id", "left"), f"{out_dir}/uploads", batch_id)
+        write_table(uploads.join(readable, "archive_id", "left"), folder("uploads"))
         lines = member_lines(members.filter(is_top_member(F.col("member"), RATING_MEMBER)))
         parsed = parse_lines(lines.select("archive_id", "file_name", "line_no", "line"), "ratings")
-        write_batch(parsed.withColumn("outcome", outcome()), f"{out_dir}/parsed", batch_id, ["outcome"])
+        write_table(parsed.withColumn("outcome", outcome()), folder("parsed"), ["outcome"])
 
     run_until_caught_up(archives, handle, checkpoint)
 

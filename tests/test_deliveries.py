@@ -6,7 +6,7 @@ from table_helpers import assert_same, data_dir, duck, rows_of
 
 from reelfit.operators.merge import newest_ratings, replace_items
 from reelfit.operators.stored import Store
-from reelfit.plans import deliveries
+from reelfit.plans import deliveries, ingest
 from reelfit.plans import reference_queries as sql
 
 RATINGS = "user_id bigint, item_id bigint, rating double, ts bigint"
@@ -77,3 +77,12 @@ def test_merged_tables_keep_their_laws(spark):
 def test_delivery_scores_match_sql(spark):
     folder = data_dir("odd")
     assert_same(rows_of(deliveries.score_delivery(spark, folder)), duck(folder, sql.SCORE_DELIVERY_SQL))
+
+
+def test_a_second_delivery_is_merged_into_the_stored_table(spark, scratch):
+    store = Store(spark, scratch)
+    small, large = data_dir("odd"), data_dir("sf0.001")
+    ingest.latest_rating_per_pair(spark, small, store)
+    got = rows_of(ingest.latest_rating_per_pair(spark, large, store))
+    both = f"SELECT * FROM '{small}/ratings.parquet' UNION ALL SELECT * FROM '{large}/ratings.parquet'"
+    assert_same(got, duck(large, sql.LATEST_RATING_PER_PAIR_SQL.replace("FROM ratings", f"FROM ({both})")))

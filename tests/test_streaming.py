@@ -1,13 +1,14 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from table_helpers import assert_same, data_dir, duck, rows_of
 
 from reelfit.plans import ingest
 from reelfit.plans import reference_queries as sql
-from reelfit.streaming import items, lines
+from reelfit.streaming import archives, items, lines
 
 
 def _land(table: str, landing: str, parts: int, upto: int) -> None:
@@ -79,3 +80,24 @@ def test_item_stream_reads_a_table_stored_as_a_folder(spark, scratch):
     items.run_item_stream(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp")
     stats = items.current_item_sums(spark, f"{scratch}/out").select("item_id", "n", (F.col("s") / F.col("n")).alias("mean_rating"))
     assert_same(rows_of(stats), duck(data_dir("sf0.001"), sql.STREAM_ITEM_RUNNING_STATS_SQL))
+
+
+def test_archives_of_one_file_are_taken_in_slices_by_upload_time(spark, scratch, monkeypatch):
+    folder, out, cp = data_dir("odd"), f"{scratch}/out", f"{scratch}/cp"
+    handled, original = [], archives.archive_members
+
+    def stopping(part):
+        handled.append([r["received_at"] for r in part.select("received_at").collect()])
+        if len(handled) == 2:
+            raise RuntimeError("stopped inside the batch")
+        return original(part)
+
+    monkeypatch.setattr(archives, "archive_members", stopping)
+    with pytest.raises(Exception, match="stopped inside the batch"):
+        archives.run_archive_stream(spark, folder, out, cp, slice_archives=1)
+    archives.run_archive_stream(spark, folder, out, cp, slice_archives=1)
+    seen = handled[2:]
+    assert len(seen) > 2 and seen[:2] == handled[:2]
+    assert all(max(a) <= min(b) for a, b in zip(seen, seen[1:]))
+    typed, _ = archives.ingested_archive_ratings(spark, out)
+    assert_same(rows_of(typed), rows_of(ingest.ingest_archive_ratings(spark, folder)))
