@@ -5,19 +5,20 @@ function orders all shingles, and the ``SKETCH`` smallest values of a document
 are its sketch.
 
 1. Documents with equal sets form one class; its smallest doc_id stands for it.
-2. Inverted lists over the retained values propose pairs.  An entry is a run of
-   three values that follow each other in a sketch: two documents with a
-   similarity of 0.8 share such a run with near certainty (all but about one
-   pair in 10**7; always, if their sets are no larger than the sketch), whereas a
-   common passage in otherwise different documents seldom makes one.
-3. The sketch of a pair's union estimates its similarity and drops clear misses.
-4. The full sets confirm every link.
-
-A list is not expanded into all its pairs.  In each of a few rounds its members
-are only compared with one of them, the hub.  What this links needs no further
-comparison; afterwards, members of a list that are still in different groups are
-all compared.  So a large group of near copies costs a few comparisons for each
-copy, and no link between groups is lost.
+2. Inverted lists over the retained values propose pairs.  Two documents with a
+   similarity of 0.8 share at least ``LEAST_SHARED`` values of their sketches (all but one
+   pair in 10**7).  So a document stands only under its rarest values: as many as it takes
+   for such a pair to meet under the rarest value that they share.  Most documents have
+   so many values of their own that they stand in no list at all, and a common passage
+   in otherwise different documents makes no list either.
+3. The members of a list are compared with one of them, the hub.  The sketch of a pair's
+   union estimates its similarity and drops clear misses; the full sets confirm links.
+4. Members of a list that are still in different groups meet again, now under the
+   rarest shingles of their full sets.  Where two of them meet, their places in both sets
+   bound what they can still share.  Hardly any pair but the missing links remains.
+
+So a large group of near copies costs a few comparisons for each copy, and no link between
+groups is lost.
 """
 
 from __future__ import annotations
@@ -36,9 +37,12 @@ SHINGLE_WORDS = 5
 # Least similarity in per cent of the union; the recall above holds from 80 on.
 LEAST_PERCENT = 80
 SKETCH = 40
+# Of the first 40 values of a union with a similarity of 0.8, fewer are shared in 3 of 10**8 cases.
+LEAST_SHARED = 17
 # Estimates below this are clear misses: almost five standard errors under 0.8.
 LEAST_ESTIMATE = 0.5
-HUB_ROUNDS = 3
+# Different hubs for lists with the same members.
+HUBS = 4
 # Members compared with one hub in one task.
 HUB_MEMBERS = 500
 
@@ -93,24 +97,26 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_key binary, sketch array<bigint>")
 
 
-def inverted_lists(signed: DataFrame) -> DataFrame:
-    """(run, id, size): each document under every run of values in its sketch.
+def rarest_first(sets: DataFrame, values: str, prefix: F.Column) -> DataFrame:
+    """(value, id, size, place): the ids of ``sets`` under their rarest values that others have too.
 
-    Sets of fewer than four shingles have no partner but equal ones; those of
-    four or five also need runs of two values.
+    ``sets`` has columns id, size and the array ``values``.  A set's values are ordered by
+    the number of sets that have them; ``place`` (from 0) counts in that order, and only the
+    first ``prefix`` places are returned.
     """
+    each = sets.select("id", F.explode(values).alias("value"))
+    counts = each.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = each.join(counts, "value").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("shared"))
+    own = F.size(values) - F.size("shared")  # values that no other set has come first
+    listed = sets.join(shared, "id").select("id", "size", own.alias("own"), F.slice("shared", 1, F.greatest(prefix - own, F.lit(0))).alias("shared"))
+    return listed.select("id", "size", "own", F.posexplode("shared").alias("at", "entry")).select(
+        F.col("entry.value").alias("value"), "id", "size", (F.col("own") + F.col("at")).alias("place")
+    )
 
-    def runs(length):
-        values = [F.get("sketch", F.col("i") + k) for k in range(length)]
-        at = F.sequence(F.lit(0), F.size("sketch") - length)
-        return at, F.xxhash64(*values)
 
-    long_at, long_run = runs(3)
-    short_at, short_run = runs(2)
-    ids = [F.col("doc_id").alias("id"), F.col("n_shingles").alias("size")]
-    usual = signed.filter("n_shingles >= 4").select("*", F.explode(long_at).alias("i")).select(long_run.alias("run"), *ids)
-    small = signed.filter("n_shingles in (4, 5)").select("*", F.explode(short_at).alias("i"))
-    return usual.unionByName(small.select(short_run.alias("run"), *ids))
+def least_part(percent: int) -> F.Column:
+    """The fewest shingles of a set that a partner must share."""
+    return F.ceil(F.col("size") * percent / 100).cast("int")
 
 
 def likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -124,52 +130,57 @@ def likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     return pairs.filter(fits).filter(shared >= LEAST_ESTIMATE * F.size(union)).select("a", "b")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets overlap enough.
-
-    Only the texts of documents in ``pairs`` are moved.  The members of a hub
-    ``a`` meet it in one task, or in several tasks if they are many.
-    """
-    parts = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / HUB_MEMBERS).cast("int").alias("parts"))
-    members = pairs.join(parts, "a").select(
-        F.col("b").alias("doc_id"), F.col("a").alias("hub"), F.pmod(F.xxhash64("b"), F.col("parts")).cast("int").alias("part")
-    )
-    hubs = parts.select(F.col("a").alias("doc_id"), F.array(F.col("a")).alias("hub"), F.sequence(F.lit(0), F.col("parts") - 1).alias("part"))
-    wanted = members.select("doc_id", F.array("hub").alias("hub"), F.array("part").alias("part")).unionByName(hubs)
-    bits = filter_bits(2 * pairs.count())
-    marked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    marked = marked.select(F.explode(F.array(*positions(F.col("id"), bits))).alias("bit"))
-    moved = in_filter(texts, build_filter(marked), positions(F.col("doc_id"), bits)).filter("__maybe")
+def full_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(id, size, shingles) of the documents in ``ids``; the texts of others are not moved."""
+    bits = filter_bits(2 * ids.count())
+    marked = ids.select(F.explode(F.array(*positions(F.col("id"), bits))).alias("bit"))
+    maybe = in_filter(texts, build_filter(marked), positions(F.col("doc_id"), bits)).filter("__maybe")
 
     def sets(batches):
         np.seterr(over="ignore")
         for batch in batches:
             for first, last, data, offsets in text_blocks(batch["text"]):
-                found = [s.tobytes() for s in shingle_sets(data, offsets, words)]
+                found = list(shingle_sets(data, offsets, words))
+                ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+                shingles = pa.array(np.concatenate(found).astype(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch[c][first:last] for c in ("hub", "part", "doc_id")), pa.array(found, pa.binary())],
-                    names=["hub", "part", "doc_id", "shingles"],
+                    [batch["doc_id"][first:last], pa.ListArray.from_arrays(ends, shingles)], names=["id", "shingles"]
                 )
 
+    found = maybe.select("doc_id", "text").mapInArrow(sets, "id bigint, shingles array<bigint>")
+    return found.join(ids, "id", "left_semi").dropDuplicates(["id"]).select("id", F.size("shingles").alias("size"), "shingles")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle ``sets`` overlap enough.
+
+    The members of a hub ``a`` meet it in one task, or in several tasks if they are many.
+    """
+    parts = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / HUB_MEMBERS).cast("int").alias("parts"))
+    members = pairs.join(parts, "a").select(
+        F.col("a").alias("hub"), F.pmod(F.xxhash64("b"), F.col("parts")).cast("int").alias("part"), F.col("b").alias("id")
+    )
+    hubs = parts.select(F.col("a").alias("hub"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("a").alias("id"))
+
     def compare(batches):
         place = hub = None
         for batch in batches:
             links = []
-            for a, part, b, shingles in zip(*(batch[c].to_pylist() for c in ("hub", "part", "doc_id", "shingles"))):
-                shingles = np.frombuffer(shingles, np.uint64)
+            ends = batch["shingles"].offsets.to_numpy()
+            shingles = batch["shingles"].values.to_numpy()
+            keys = zip(*(batch[c].to_pylist() for c in ("hub", "part", "id")))
+            for (a, part, b), first, end in zip(keys, ends, ends[1:]):
                 if (a, part) != place:  # the hub comes first
-                    place, hub = (a, part), shingles
+                    place, hub = (a, part), shingles[first:end].copy()
                 if a != b:
-                    both = np.sort(np.concatenate([hub, shingles]))
+                    both = np.sort(np.concatenate([hub, shingles[first:end]]))
                     shared = int((both[1:] == both[:-1]).sum())
                     if 100 * shared >= percent * (len(both) - shared):
                         links.append((a, b))
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    ready = moved.join(wanted, "doc_id").select("hub", "part", "doc_id", "text")
-    ready = ready.mapInArrow(sets, "hub array<bigint>, part array<int>, doc_id bigint, shingles binary")
-    ready = ready.select(F.element_at("hub", 1).alias("hub"), F.explode("part").alias("part"), "doc_id", "shingles")
-    ordered = ready.repartition("hub", "part").sortWithinPartitions("hub", "part", F.col("hub") != F.col("doc_id"))
+    ready = members.unionByName(hubs).join(sets.select("id", "shingles"), "id").select("hub", "part", "id", "shingles")
+    ordered = ready.repartition("hub", "part").sortWithinPartitions("hub", "part", F.col("hub") != F.col("id"))
     return ordered.mapInArrow(compare, "a bigint, b bigint")
 
 
@@ -191,55 +202,39 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
     classes = steps.write(
         signed.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("id")), "classes"
     )
-    leaders = steps.write(signed.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "leaders")
-
-    entries = inverted_lists(leaders)
-    shared = entries.groupBy("run").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("run")
-    entries = steps.write(entries.join(shared, "run").withColumn("component", F.col("id")), "lists")
-    tested, links, groups = None, None, None
-
-    def test(pairs: DataFrame) -> int:
-        """Compare the pairs not yet tested; returns how many new links they gave."""
-        nonlocal tested, links
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = steps.write(pairs, "pairs")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        if links is not None and pairs.isEmpty():
-            return 0
-        new = steps.write(confirmed(steps.write(likely(pairs, leaders), "likely"), texts, words, percent), "links")
-        links = new if links is None else links.unionByName(new)
-        return new.count()
-
-    def open_lists() -> DataFrame:
-        """The lists that still hold several groups, with the present groups."""
-        now = entries.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        several = now.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        return steps.write(now.join(several.select("run"), "run"), "lists")
-
-    for i in range(HUB_ROUNDS):
-        if i and entries.isEmpty():
-            break
-        order = F.col("id") if i == 0 else F.xxhash64("id", F.lit(i))
-        hubs = entries.groupBy("run").agg(F.min(F.struct(order.alias("order"), "id", "component")).alias("hub"))
-        pairs = entries.join(hubs, "run").filter(F.col("component") != F.col("hub.component"))
-        if test(pairs.select(F.col("hub.id").alias("a"), F.col("id").alias("b"))) or groups is None:
-            groups = connected_components(links, steps)
-        entries = open_lists()
-    # Whatever is left: all pairs between different groups of a list.  The join itself
-    # drops pairs whose sketches share too little, so it returns few rows.
-    left = steps.write(entries.join(leaders.select(F.col("doc_id").alias("id"), "sketch"), "id"), "left")
-    a, b = left.alias("a"), left.alias("b")
-    shared = F.size(F.array_intersect("a.sketch", "b.sketch"))
-    alike = (
-        (F.col("a.run") == F.col("b.run"))
-        & (F.col("a.component") < F.col("b.component"))
-        & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
-        & (shared >= LEAST_ESTIMATE * F.greatest(F.size("a.sketch"), F.size("b.sketch")))
-    )
-    if test(a.join(b, alike).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))):
-        groups = connected_components(links, steps)
+    leaders = signed.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    leaders = steps.write(leaders.select("doc_id", "n_shingles", "sketch"), "leaders")
+
+    # Sets of up to 0.8 * SKETCH shingles have partners that lie whole in their sketches.
+    small = F.col("size") * 100 <= SKETCH * LEAST_PERCENT
+    prefix = F.size("sketch") - F.when(small, least_part(percent)).otherwise(LEAST_SHARED) + 1
+    sketches = leaders.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "sketch")
+    entries = steps.write(rarest_first(sketches, "sketch", prefix).select("value", "id"), "lists")
+
+    order = F.xxhash64("id", F.pmod("value", F.lit(HUBS)))
+    hubs = entries.groupBy("value").agg(F.min_by("id", F.struct(order, "id")).alias("hub"))
+    pairs = entries.join(hubs, "value").filter("id <> hub")
+    pairs = steps.write(pairs.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
+    met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = steps.write(full_sets(texts, steps.write(met, "met"), words), "sets")
+    links = steps.write(confirmed(steps.write(likely(pairs, leaders), "likely"), sets, percent), "links")
+    groups = connected_components(links, steps)
+
+    # Documents of lists that still hold several groups.
+    now = entries.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = now.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    apart = steps.write(now.join(several.select("value"), "value").select("id", "component").distinct(), "apart")
+    shared = rarest_first(sets.join(apart.select("id"), "id", "left_semi"), "shingles", F.col("size") - least_part(percent) + 1)
+    shared = steps.write(shared.join(apart, "id"), "rare-shingles")
+    a, b = shared.alias("a"), shared.alias("b")
+    # What both sets have from here on must suffice for a link.
+    left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    fits = (100 + percent) * left >= percent * (F.col("a.size") + F.col("b.size"))
+    meet = (F.col("a.value") == F.col("b.value")) & (F.col("a.component") < F.col("b.component")) & fits
+    pairs = steps.write(a.join(b, meet).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "pairs")
+    if not pairs.isEmpty():
+        found = steps.write(confirmed(pairs, sets, percent), "links")
+        groups = connected_components(links.unionByName(found), steps)
 
     return (
         signed.select("doc_id", "n_shingles", "set_key")

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -36,23 +37,33 @@ def test_exact_copies_keep_the_longest_text(spark):
     assert exact_dedup.mark_copies(documents(spark, [])).count() == 0
 
 
-def test_near_duplicates_match_all_pairs(spark):
-    base = prose(3, 100).split()
+@pytest.mark.parametrize("size", [4, 5])
+def test_near_duplicates_match_all_pairs(spark, size):
+    base, passage = prose(3, 100).split(), prose(9, 60)
     texts = [*ODD_TEXTS, " ".join(base)]
     for i in range(0, 60, 4):  # one to fifteen changed words
         base = [*base[:i], f"new{i}", *base[i + 1 :]]
         texts.append(" ".join(base))
+    # A passage in otherwise different documents, most of them made up by it.
+    texts += [f"{passage} {prose(i, 4 + i % 25)}" for i in range(100, 160)]
+    # Short texts and one changed word at the end.
+    texts += [f"{prose(i // 3, 8 + i % 5)} {i % 2}" for i in range(600, 630)]
     sets = []
     for text in texts:
         w = words(text)
-        sets.append({tuple(w[i : i + 5]) for i in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} - {()})
+        sets.append({tuple(w[i : i + size]) for i in range(len(w) - size + 1)} if len(w) >= size else {tuple(w)} - {()})
     group = list(range(len(texts)))
-    for _ in texts:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= 80 * len(x | y):
-                    group[a] = group[b] = min(group[a], group[b])
-    got = by_id(near_dedup.find_near_duplicates(documents(spark, texts)))
+    alike = [
+        (a, b) for a, x in enumerate(sets) for b, y in enumerate(sets[:a]) if x and y and 100 * len(x & y) >= 80 * len(x | y)
+    ]
+    changed = True
+    while changed:
+        changed = False
+        for a, b in alike:
+            if group[a] != group[b]:
+                group[a] = group[b] = min(group[a], group[b])
+                changed = True
+    got = by_id(near_dedup.find_near_duplicates(documents(spark, texts), words=size))
     assert [got[i + 1]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
     assert [got[i + 1]["component_id"] - 1 for i in range(len(texts))] == group
 
