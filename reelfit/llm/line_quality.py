@@ -170,34 +170,37 @@ def train(docs: DataFrame, labels: DataFrame):
     return fit(table, firsts, rows["quality"].to_numpy())
 
 
+def text_scorer(docs: DataFrame, labels: DataFrame):
+    """A function of a text column: the quality of each text by a model fitted on ``labels``.
+
+    It judges a row by its own text, so rows that share a doc_id may differ.  A null or
+    empty text is scored as one empty line; without labelled documents every score is 0.5.
+    """
+    weights, transitions = train(docs, labels)
+
+    def scores(texts: pa.Array) -> pa.Array:
+        found = [np.zeros(0)]
+        for _, _, data, offsets in text_blocks(texts):
+            rows, length, firsts = line_features(data, offsets)
+            likely, _ = marginals(rows @ weights, transitions, firsts)
+            weight = length + 1.0
+            found.append(np.add.reduceat(likely * weight, firsts[:-1]) / np.add.reduceat(weight, firsts[:-1]))
+        return pa.array(np.concatenate(found).clip(0, 1))
+
+    return F.arrow_udf(scores, "double")
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score ``docs`` (doc_id, text) by a model fitted on ``labels`` (doc_id, quality).
 
     Returns one row per document: doc_id, held_out (its label was not learned
     from), score (0 to 1, higher is better) and predicted (1 from ``GOOD_FROM``
-    on).  A null or empty text is scored as one empty line.  Without labelled
-    documents every score is 0.5.  Rows without a doc_id are left out, repeated
+    on); see :func:`text_scorer`.  Rows without a doc_id are left out, repeated
     rows stay, other columns are not read.
     """
-    weights, transitions = train(docs, labels)
-
-    def score(batches):
-        for batch in batches:
-            for first, last, data, offsets in text_blocks(batch["text"]):
-                rows, length, firsts = line_features(data, offsets)
-                likely, _ = marginals(rows @ weights, transitions, firsts)
-                weight = length + 1.0
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": batch["doc_id"][first:last],
-                        "score": np.add.reduceat(likely * weight, firsts[:-1]) / np.add.reduceat(weight, firsts[:-1]),
-                    }
-                )
-
-    scored = texts_of(docs).mapInArrow(score, "doc_id bigint, score double")
-    score = F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score"))
+    scored = texts_of(docs).select("doc_id", text_scorer(docs, labels)("text").alias("score"))
     return scored.select(
-        "doc_id", held_out().alias("held_out"), score.alias("score"), (score >= GOOD_FROM).cast("int").alias("predicted")
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     )
 
 
