@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.llm.exact_dedup import mark_copies
-from reelfit.llm.line_quality import score_documents
+from reelfit.llm.line_quality import GOOD_FROM, text_scorer
 from reelfit.llm.near_dedup import find_near_duplicates
 from reelfit.llm.packing import pack, read_tokenizer
 from reelfit.llm.repeated_passages import remove_repeats
@@ -56,8 +56,10 @@ def row_by_row(stage):
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality model rejects."""
-    return without(docs, score_documents(docs, read_table(spark, data_dir, "labels")).filter("predicted = 0"))
+    """Drop the documents that the quality model rejects, each row by its own text."""
+    score = text_scorer(docs, read_table(spark, data_dir, "labels"))
+    scored = docs.withColumn("__score", F.when(F.col("doc_id").isNotNull(), score(F.coalesce("text", F.lit("")))))
+    return scored.filter(F.col("__score").isNull() | (F.col("__score") >= GOOD_FROM)).select(*docs.columns)
 
 
 @row_by_row
