@@ -14,8 +14,9 @@ are its sketch.
 3. The members of a list are compared with one of them, the hub.  The sketch of a pair's
    union estimates its similarity and drops clear misses; the full sets confirm links.
 4. Members of a list that are still in different groups meet again, now under the
-   rarest shingles of their full sets.  Where two of them meet, their places in both sets
-   bound what they can still share.  Hardly any pair but the missing links remains.
+   rarest shingles of their full sets: first each list's members with a hub, then with each
+   other.  Where two of them meet, their places in both sets bound what they can still
+   share.  Hardly any pair but the missing links remains.
 
 So a large group of near copies costs a few comparisons for each copy, and no link between
 groups is lost.
@@ -98,11 +99,11 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
 
 
 def rarest_first(sets: DataFrame, values: str, prefix: F.Column) -> DataFrame:
-    """(value, id, size, place): the ids of ``sets`` under their rarest values that others have too.
+    """(value, id, size, own, place): the ids of ``sets`` under their rarest values that others have too.
 
     ``sets`` has columns id, size and the array ``values``.  A set's values are ordered by
     the number of sets that have them; ``place`` (from 0) counts in that order, and only the
-    first ``prefix`` places are returned.
+    first ``prefix`` places are returned.  ``own`` counts the values that no other set has.
     """
     each = sets.select("id", F.explode(values).alias("value"))
     counts = each.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -110,7 +111,7 @@ def rarest_first(sets: DataFrame, values: str, prefix: F.Column) -> DataFrame:
     own = F.size(values) - F.size("shared")  # values that no other set has come first
     listed = sets.join(shared, "id").select("id", "size", own.alias("own"), F.slice("shared", 1, F.greatest(prefix - own, F.lit(0))).alias("shared"))
     return listed.select("id", "size", "own", F.posexplode("shared").alias("at", "entry")).select(
-        F.col("entry.value").alias("value"), "id", "size", (F.col("own") + F.col("at")).alias("place")
+        F.col("entry.value").alias("value"), "id", "size", "own", (F.col("own") + F.col("at")).alias("place")
     )
 
 
@@ -184,6 +185,31 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return ordered.mapInArrow(compare, "a bigint, b bigint")
 
 
+def with_components(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """``entries`` with the present group of each id."""
+    return entries.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def hub_pairs(lists: DataFrame) -> DataFrame:
+    """(a, b): the hub of each list, and each member of another group.
+
+    The hub has the fewest values of its own: as a rule the document that others copy.
+    """
+    order = F.struct("own", F.xxhash64("id", F.pmod("value", F.lit(HUBS))).alias("chance"), "id", "component")
+    hubs = lists.groupBy("value").agg(F.min(order).alias("hub"))
+    pairs = lists.join(hubs, "value").filter("component <> hub.component")
+    return pairs.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
+
+
+def close_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """(a, b): members of a list in different groups whose places leave enough for a link."""
+    a, b = lists.alias("a"), lists.alias("b")
+    left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    fits = (100 + percent) * left >= percent * (F.col("a.size") + F.col("b.size"))
+    meet = (F.col("a.value") == F.col("b.value")) & (F.col("a.component") < F.col("b.component")) & fits
+    return a.join(b, meet).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
 def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
     """Link ``docs`` (doc_id, text) whose shingle sets share ``percent`` of their union.
 
@@ -209,32 +235,25 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
     small = F.col("size") * 100 <= SKETCH * LEAST_PERCENT
     prefix = F.size("sketch") - F.when(small, least_part(percent)).otherwise(LEAST_SHARED) + 1
     sketches = leaders.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "sketch")
-    entries = steps.write(rarest_first(sketches, "sketch", prefix).select("value", "id"), "lists")
-
-    order = F.xxhash64("id", F.pmod("value", F.lit(HUBS)))
-    hubs = entries.groupBy("value").agg(F.min_by("id", F.struct(order, "id")).alias("hub"))
-    pairs = entries.join(hubs, "value").filter("id <> hub")
-    pairs = steps.write(pairs.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
-    met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = steps.write(full_sets(texts, steps.write(met, "met"), words), "sets")
+    entries = steps.write(rarest_first(sketches, "sketch", prefix).select("value", "id", "own"), "lists")
+
+    pairs = steps.write(hub_pairs(entries.withColumn("component", F.col("id"))), "pairs")
+    met = steps.write(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "met")
+    sets = steps.write(full_sets(texts, met, words), "sets")
     links = steps.write(confirmed(steps.write(likely(pairs, leaders), "likely"), sets, percent), "links")
     groups = connected_components(links, steps)
 
     # Documents of lists that still hold several groups.
-    now = entries.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    now = with_components(entries, groups)
     several = now.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    apart = steps.write(now.join(several.select("value"), "value").select("id", "component").distinct(), "apart")
-    shared = rarest_first(sets.join(apart.select("id"), "id", "left_semi"), "shingles", F.col("size") - least_part(percent) + 1)
-    shared = steps.write(shared.join(apart, "id"), "rare-shingles")
-    a, b = shared.alias("a"), shared.alias("b")
-    # What both sets have from here on must suffice for a link.
-    left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    fits = (100 + percent) * left >= percent * (F.col("a.size") + F.col("b.size"))
-    meet = (F.col("a.value") == F.col("b.value")) & (F.col("a.component") < F.col("b.component")) & fits
-    pairs = steps.write(a.join(b, meet).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "pairs")
-    if not pairs.isEmpty():
-        found = steps.write(confirmed(pairs, sets, percent), "links")
-        groups = connected_components(links.unionByName(found), steps)
+    apart = steps.write(now.join(several.select("value"), "value").select("id").distinct(), "apart")
+    prefix = F.col("size") - least_part(percent) + 1
+    entries = steps.write(rarest_first(sets.join(apart, "id", "left_semi"), "shingles", prefix), "rare-shingles")
+    for pairs_of in (hub_pairs, lambda lists: close_pairs(lists, percent)):
+        pairs = steps.write(pairs_of(with_components(entries, groups)), "pairs")
+        if not pairs.isEmpty():
+            links = links.unionByName(steps.write(confirmed(pairs, sets, percent), "links"))
+            groups = connected_components(links, steps)
 
     return (
         signed.select("doc_id", "n_shingles", "set_key")
