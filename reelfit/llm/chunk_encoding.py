@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelfit.llm.tables import texts_of
 from reelfit.llm.text_arrays import prefix_hashes, row_blocks, span_hashes, text_bytes
-from reelfit.llm.word_encoder import WordEncoder, gather
+from reelfit.llm.word_encoder import gather, worker_encoder
 from reelfit.sources.tables import read_table
 
 WINDOW = 16
@@ -58,7 +58,7 @@ class ChunkEncoder:
     """Encodes columns of texts chunk by chunk, and decodes ids."""
 
     def __init__(self, tokenizer_json: str):
-        self.words = WordEncoder(tokenizer_json)
+        self.words = worker_encoder(tokenizer_json)
         self.tokenizer = self.words.tokenizer
         # Without a decoder of its own, a tokenizer decodes to its tokens with spaces between them.
         self.plain = json.loads(tokenizer_json).get("decoder") is None

@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from reelfit.llm.tables import Steps
 from reelfit.llm.text_arrays import row_blocks
-from reelfit.llm.word_encoder import WordEncoder
+from reelfit.llm.word_encoder import worker_encoder
 from reelfit.sources.tables import read_table
 
 MAX_LENGTH = 2048
@@ -70,7 +70,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def count(batches):
         encoder = None
         for batch in batches:
-            encoder = encoder or WordEncoder(tokenizer_json)
+            encoder = encoder or worker_encoder(tokenizer_json)
             for first, last, texts in row_blocks(batch["text"], ENCODE_BYTES):
                 counts = pa.array(encoder.count(texts), pa.int64())
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][first:last], counts], names=["doc_id", "tokens"])

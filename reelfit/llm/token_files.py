@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 
 from reelfit.llm.tables import Steps, texts_of
 from reelfit.llm.text_arrays import row_blocks
-from reelfit.llm.word_encoder import WordEncoder
+from reelfit.llm.word_encoder import worker_encoder
 from reelfit.sources.tables import read_table
 
 SEQUENCE = 2048
@@ -83,6 +83,7 @@ class SequenceReader:
         local = isinstance(store, fs.LocalFileSystem)
         self.file = ipc.open_file(pa.memory_map(path) if local else store.open_input_file(path))
         self.sequence = self.file.schema.field("ids").type.list_size
+        self.batch = (-1, None)  # the last one read: neighbouring documents share it
 
     def ids(self, start: int, count: int) -> np.ndarray:
         """The ids from ``start`` on, counted from the file's first id."""
@@ -90,8 +91,9 @@ class SequenceReader:
         parts = [np.zeros(0, np.uint16)]
         while count > 0:
             batch, first = divmod(start, size)
-            flat = self.file.get_batch(batch).column("ids").flatten().to_numpy()
-            parts.append(flat[first : first + count])
+            if self.batch[0] != batch:
+                self.batch = (batch, self.file.get_batch(batch).column("ids").flatten().to_numpy())
+            parts.append(self.batch[1][first : first + count])
             start, count = start + len(parts[-1]), count - len(parts[-1])
         return parts[1] if len(parts) == 2 else np.concatenate(parts)
 
@@ -113,7 +115,7 @@ def write_token_files(
         place, path = 0, f"{folder}/{uuid.uuid4().hex}.arrow"
         for batch in batches:
             if encoder is None:
-                encoder = WordEncoder(tokenizer_json)
+                encoder = worker_encoder(tokenizer_json)
                 largest = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
                 dtype = np.dtype(np.uint16 if largest <= 1 << 16 else np.uint32)
                 writer = SequenceWriter(path, dtype, sequence)

@@ -12,13 +12,17 @@ from __future__ import annotations
 import itertools
 import os
 import re
+import sys
+import types
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Words kept for the next texts; about 200 MB.
-CACHE_WORDS = 1_000_000
+# Words kept for the next texts; about 100 MB.
+CACHE_WORDS = 500_000
+# Name under which a Python worker keeps its encoders.
+WORKER_ENCODERS = "reelfit_worker_encoders"
 # White space that the tokenizer may see as one run.
 LONG_RUN = r"[\s\v\x{85}\p{Z}]{3}|[\s\v\x{85}\p{Z}]{2}$"
 # A full stop or comma is never merged with the letter before it.  The dotted capital I is
@@ -116,3 +120,15 @@ class WordEncoder:
         before = np.concatenate([[0], np.cumsum(counts)])
         ends = np.cumsum(n_pieces)
         return words, counts, before[ends] - before[ends - n_pieces]
+
+
+def worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python worker, with the words that its earlier tasks have learned.
+
+    Each task gets the functions of this package anew, with fresh globals.  A module made
+    here outlives the task, as Spark reuses its workers.
+    """
+    kept = sys.modules.setdefault(WORKER_ENCODERS, types.ModuleType(WORKER_ENCODERS))
+    if getattr(kept, "tokenizer_json", None) != tokenizer_json:
+        kept.tokenizer_json, kept.encoder = tokenizer_json, WordEncoder(tokenizer_json)
+    return kept.encoder
