@@ -1,18 +1,22 @@
 """Score texts with an n-gram model held in Elias-Fano tries.
 
 The model is a mixture of two: one takes each word by itself, the other by the
-word before it.  A text's probability is the mean of what both give it, so a new
+words before it.  A text's probability is the mean of what both give it, so a new
 text keeps the score of its words, and one that follows known passages gains.
 
-Counts and probabilities are spread over shards.  A shard is a file of two trie
-levels that is mapped into memory: its words, and its pairs of a word after a
-context.  Both are monotone sequences in Elias-Fano form.  A pair's number starts
-with its context, so all successors of a context lie together, and a search goes
-to the context's place first and then on among its successors.  Pair
-probabilities are quantised to one byte, rounded down.
-
-Documents are dealt into blocks.  A block asks each shard for its distinct words and
-pairs, once each, so a frequent word costs a shard one entry per block.
+An n-gram is a path in a trie: its first word, then one successor after the other.
+All nodes of a level form one monotone sequence of (parent, word), in Elias-Fano
+form: the words' hashes are stored as they are, and the parents in unary, which
+makes them pointers from each context to the run of its successors.  A search goes
+to the context's run and looks only there.  A node holds two bytes: the smoothed
+probability of its word after its context, and the weight that is left to shorter
+contexts when its own successors are asked for.  Both are rounded down.
+
+The trie is spread over shards by ranges of the first word's hash; each shard is a
+file that is mapped into memory.  A word with more than ``BLOCK_TOKENS`` occurrences
+has its successors split over several shards.  Documents are dealt into blocks.  A
+block asks each shard for its distinct n-grams, as a small trie, so a frequent
+n-gram costs a shard one entry per block.
 """
 
 from __future__ import annotations
@@ -35,10 +39,14 @@ from reelfit.sources.tables import read_table
 FOLDS, HELD_OUT = 7, 2
 END = np.uint64(0x5EED0FE2D0C5)  # stands for the end of a text
 BLOCK_TOKENS = 2_000_000
-# Weight of the words' own probabilities against what was seen after a context.
+# Words in an n-gram of the model.
+ORDER = 2
+# Weight of shorter contexts against what was seen after a context.
 PRIOR = 2.0
-# Steps of the quantised logarithms (base 10); 255 stands for a pair never seen.
-QUANTUM = 1 / 24
+# Steps of the quantised logarithms (base 10); UNSEEN stands for an n-gram never seen.
+QUANTUM, UNSEEN = 1 / 24, 255
+# Only words with at least this share of all tokens are split, so these are 100,000 at most.
+SPLIT_SHARE = 1e-5
 
 
 class EliasFano:
@@ -54,8 +62,9 @@ class EliasFano:
         self.zeros = np.concatenate([[0], np.cumsum(zeros)])
 
     @classmethod
-    def encode(cls, values: np.ndarray) -> EliasFano:
-        width = min(7, (64 - len(values).bit_length()) // 8)
+    def encode(cls, values: np.ndarray, width: int | None = None) -> EliasFano:
+        """Encode sorted values with ``width`` low bytes each (by default, what takes least room)."""
+        width = width or min(7, (64 - len(values).bit_length()) // 8)
         low = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
         high = values >> np.uint64(8 * width)
         bits = np.zeros(len(values) + int(high[-1] if len(high) else 0) + 2, bool)
@@ -131,60 +140,172 @@ def tokens(texts: pa.Array):
     return np.concatenate([np.zeros(0, np.uint64), *hashes]), np.concatenate(firsts)
 
 
-def pairs(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Each token after its context: half of the number is the context's, half the word's."""
-    before = np.append(END, words[:-1])
-    before[firsts[:-1]] = END
-    return (mix(before) & np.uint64(0xFFFFFFFF00000000)) | (mix(words) >> np.uint64(32))
-
-
-def distinct(values: np.ndarray, counted: np.ndarray):
-    """Sorted distinct values, how often each is counted, and the place of every value."""
+def distinct(values: np.ndarray, weights: np.ndarray):
+    """Sorted distinct values, the sum of their weights, and the place of every value."""
     order = np.argsort(values)
     ordered = values[order]
     new = np.ones(len(values), bool)
     new[1:] = ordered[1:] != ordered[:-1]
     place = np.empty(len(values), np.int64)
     place[order] = np.cumsum(new) - 1
-    return ordered[new], np.bincount(place, counted, new.sum()).astype(np.uint32), place
+    return ordered[new], np.bincount(place, weights, new.sum()).astype(np.int64), place
+
+
+def node_keys(parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A node's number in its level: its parent's place, then 32 bits of its word."""
+    return (parents.astype(np.uint64) << np.uint64(32)) | words
+
+
+def parents_of(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(32)).astype(np.int64)
+
+
+def quantise(chances: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        return np.minimum(np.ceil(-np.log10(chances) / QUANTUM - 1e-9), UNSEEN).astype(np.uint8)
+
+
+def chances(steps: np.ndarray) -> np.ndarray:
+    return np.where(steps == UNSEEN, 0.0, 10.0 ** (-QUANTUM * steps))
+
+
+def planes(values: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second bytes and so on, which compresses well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+
+
+def from_planes(data: bytes, kind) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def joined(column, kind) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(from_planes(x, kind) for x in column)])
 
 
 def held_out() -> F.Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT
 
 
-def block_tokens(rows):
-    """Distinct words and pairs of a block, with their places in its texts."""
+def block_trie(rows: pd.DataFrame, order: int, split: tuple[np.ndarray, np.ndarray, np.ndarray]):
+    """All n-grams of a block's texts as a trie, and each token's path in it.
+
+    ``split`` names the words whose successors are spread: hashes, occurrences and parts.
+    Returns the levels (keys, learned counts), the occurrences of split contexts, and for
+    each level the node and the parent of every token; then the places of the texts' tokens
+    and each text's first token among them.
+    """
     words, firsts = tokens(pa.array(rows["text"], pa.large_string()))
     learned = np.repeat(~rows["held_out"].to_numpy(bool), np.diff(firsts))
-    return distinct(words, learned), distinct(pairs(words, firsts), learned), firsts
-
-
-def by_shard(values: np.ndarray, shards: int):
-    """The places of the values in each shard: an order, and where each shard starts in it."""
-    shard = (mix(values) % np.uint64(shards)).astype(np.int64)
-    return np.argsort(shard, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=shards))])
+    # Ends stand before each text too, so that its first words have a context.
+    gaps = np.repeat(firsts[:-1], order - 1)
+    real = np.insert(np.ones(len(words), bool), gaps, False)
+    learned, words = np.insert(learned, gaps, False), np.insert(words, gaps, END)
 
-
-def gathered(keys, counts):
-    """Sum the counts of equal keys over all blocks; those never counted are left out."""
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    counts = np.add.reduceat(counts.astype(np.int64), firsts) if len(firsts) else counts.astype(np.int64)
-    return keys[firsts][counts > 0], counts[counts > 0]
+    before = np.append(END, words[:-1])
+    hashes, occurrences, parts = split
+    at = np.minimum(np.searchsorted(hashes, before), max(len(hashes) - 1, 0))
+    spread = np.flatnonzero(hashes[at] == before) if len(hashes) else np.zeros(0, np.int64)
+    at = at[spread]
+    part = mix(words[spread]) % parts[at]
+    keys, counts, place = distinct(
+        np.concatenate([words, mix(before[spread] + part + np.uint64(1))]),
+        np.append(learned, np.zeros(len(spread), bool)),
+    )
+    nodes = place[: len(words)]
+    parents = np.append(nodes[-1:], nodes[:-1])  # the last token is an end, as before the first
+    parents[spread] = place[len(words) :]
+    totals = np.zeros(len(keys), np.int64)
+    totals[parents[spread]] = occurrences[at]
+
+    levels, paths = [(keys, counts)], [(nodes, None)]
+    short = mix(words) >> np.uint64(32)
+    for _ in range(1, order):
+        keys, counts, nodes = distinct(node_keys(parents, short), learned)
+        levels.append((keys, counts))
+        paths.append((nodes, parents))
+        parents = np.append(nodes[-1:], nodes[:-1])
+    return levels, totals, paths, np.flatnonzero(real), firsts
+
+
+def shard_requests(levels, totals: np.ndarray, shards: int):
+    """Cut a block's trie into one for each shard that keeps some of its first words."""
+    shard = ((levels[0][0] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+    cuts = [np.searchsorted(shard, np.arange(shards + 1))]
+    for keys, _ in levels[1:]:
+        cuts.append(np.searchsorted(keys, cuts[-1].astype(np.uint64) << np.uint64(32)))
+    for s in np.flatnonzero(np.diff(cuts[0])):
+        spans = [slice(c[s], c[s + 1]) for c in cuts]
+        below = list(zip(levels[1:], spans[1:], spans))
+        yield (
+            int(s),
+            planes(levels[0][0][spans[0]]),
+            planes(totals[spans[0]]),
+            [planes(counts[span].astype(np.uint32)) for (_, counts), span in zip(levels, spans)],
+            [planes(keys[span].astype(np.uint32)) for (keys, _), span, _ in below],
+            [
+                planes(np.bincount(parents_of(keys[span]) - up.start, minlength=up.stop - up.start).astype(np.uint32))
+                for (keys, _), span, up in below
+            ],
+        )
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
-    """Learn a model from ``docs`` (doc_id, text) and score them all.
+def build_trie(first: np.ndarray, totals: np.ndarray, counts: list, words: list, parents: list) -> dict[str, np.ndarray]:
+    """Merge what all blocks sent into the levels of one trie; n-grams never learned are left out."""
+    keys, n, place = distinct(first, counts[0])
+    levels = [(keys, n)]
+    given = np.zeros(len(keys), np.int64)
+    given[place[totals > 0]] = totals[totals > 0]
+    for k in range(1, len(counts)):
+        keys, n, place = distinct(node_keys(place[parents[k - 1]], words[k - 1]), counts[k])
+        levels.append((keys, n))
+    keep = [n > 0 for _, n in levels]
+    for k in range(len(levels) - 1, 0, -1):
+        keep[k - 1][parents_of(levels[k][0][keep[k]])] = True
+
+    trie = {"n": levels[0][1][keep[0]]}
+    for k, (keys, n) in enumerate(levels):
+        if k:
+            up = parents_of(keys)
+            follow = np.bincount(up, n, len(levels[k - 1][0]))
+            if k == 1:
+                follow = np.where(given > 0, given, follow)
+            trie[f"weight{k - 1}"] = quantise(PRIOR / (follow + PRIOR))[keep[k - 1]]
+            trie[f"chance{k}"] = quantise(n / (follow[up] + PRIOR))[keep[k]]
+            keys = node_keys((np.cumsum(keep[k - 1]) - 1)[up], keys & np.uint64(0xFFFFFFFF))
+        level = EliasFano.encode(keys[keep[k]], 4 if k else None)
+        trie |= {f"low{k}": level.low, f"high{k}": level.high, f"width{k}": np.array([level.low.shape[1]])}
+    return trie
+
+
+def look_up(trie: dict[str, np.ndarray], first: np.ndarray, words: list, parents: list):
+    """Follow n-grams from their first words on: counts of these, then chances and weights by level."""
+
+    def level(k):
+        return EliasFano(trie[f"low{k}"].reshape(-1, int(trie[f"width{k}"].view(np.int64)[0])), trie[f"high{k}"])
+
+    found = level(0).find(first)
+    n = np.append(trie["n"].view(np.int64), 0)[found]
+    steps, weights = [], []
+    for k in range(1, len(words) + 1):
+        weights.append(np.append(trie[f"weight{k - 1}"], np.uint8(0))[found])
+        context = found[parents[k - 1]]
+        found = np.full(len(context), -1)
+        known = np.flatnonzero(context >= 0)
+        found[known] = level(k).find(node_keys(context[known], words[k - 1][known]))
+        steps.append(np.append(trie[f"chance{k}"], np.uint8(UNSEEN))[found])
+    return n, steps, weights
+
+
+def score_texts(docs: DataFrame, order: int = ORDER, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """Learn a model of n-grams of ``order`` words (2 or more) from ``docs`` (doc_id, text) and score them all.
 
     Tokens are the words between white space, with A-Z in lower case, and one end
     per text.  Returns one row per document: doc_id, held_out (not learned from),
     n_tokens, n_known (tokens seen in training), train_tokens, base_score (log10
     probability from word counts plus one) and score (that of the model).  A null
     or empty text is just its end.  Rows without a doc_id are left out, repeated
-    rows stay, other columns are not read.
+    rows stay, other columns are not read.  An empty table gives an empty result.
     """
     steps = Steps(docs.sparkSession, "ngram-model")
     texts = texts_of(docs).withColumn("held_out", held_out())
@@ -195,51 +316,45 @@ def score_texts(docs: DataFrame) -> DataFrame:
             words, firsts = tokens(batch["text"])
             learned = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), np.diff(firsts))
             words, n, _ = distinct(words[learned], np.ones(int(learned.sum()), bool))
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n.astype(np.int64))], names=["word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
 
-    vocabulary = texts.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    vocabulary = steps.write(
+        texts.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary"
+    )
     learned = vocabulary.agg(F.count(F.lit(1)).alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
     train_tokens, outcomes = learned["tokens"], learned["tokens"] + learned["words"] + 1
-    blocks = shards = 1 + train_tokens // BLOCK_TOKENS
+    blocks = shards = 1 + train_tokens // block_tokens
+    frequent = vocabulary.filter(F.col("n") > max(block_tokens, train_tokens * SPLIT_SHARE)).toPandas()
+    hashes, occurrences = frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
+    by_hash = np.argsort(hashes)
+    split = hashes[by_hash], occurrences[by_hash], (1 + occurrences[by_hash] // block_tokens).astype(np.uint64)
     folder = f"{steps.folder}/tries"
 
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
-        """One row for each shard, with the words and pairs that it keeps."""
+        """One row for each shard, with the n-grams that it keeps."""
         np.seterr(over="ignore")
-        (words, n_words, _), (twos, n_twos, _), _ = block_tokens(rows.sort_values(["doc_id", "text"]))
-        of_words, of_twos = by_shard(words, shards), by_shard(twos, shards)
-        out = []
-        for s in range(shards):
-            w, t = (order[starts[s] : starts[s + 1]] for order, starts in (of_words, of_twos))
-            if len(w) or len(t):
-                out.append((s, rows["block"].iloc[0], *(x.tobytes() for x in (words[w], n_words[w], twos[t], n_twos[t]))))
-        return pd.DataFrame(out, columns=["shard", "block", "words", "n_words", "pairs", "n_pairs"])
+        levels, totals, *_ = block_trie(rows.sort_values(["doc_id", "text"]), order, split)
+        out = pd.DataFrame(shard_requests(levels, totals, shards), columns=["shard", "first", "totals", "n", "words", "successors"])
+        return out.assign(block=rows["block"].iloc[0])
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        """Build the shard's trie from what all blocks sent, then look their words and pairs up."""
+        """Build the shard's trie from what all blocks sent, then look their n-grams up."""
         np.seterr(over="ignore")
-        sent = {c: [np.frombuffer(x, np.uint32 if c[0] == "n" else np.uint64) for x in rows[c]] for c in rows.columns[2:]}
-        words, n_words = gathered(sent["words"], sent["n_words"])
-        twos, n_twos = gathered(sent["pairs"], sent["n_pairs"])
+        first, totals = joined(rows["first"], np.uint64), joined(rows["totals"], np.int64)
+        counts = [joined(rows["n"].str[k], np.uint32) for k in range(order)]
+        words = [joined(rows["words"].str[k], np.uint32) for k in range(order - 1)]
+        parents = [np.repeat(np.arange(len(counts[k])), joined(rows["successors"].str[k], np.uint32)) for k in range(order - 1)]
         path = f"{folder}/{uuid.uuid4().hex}.arrow"
-        levels = {"n_words": n_words}
-        for name, values in (("words", words), ("pairs", twos)):
-            level = EliasFano.encode(values)
-            levels |= {f"{name}_low": level.low, f"{name}_high": level.high, f"{name}_width": np.array([level.low.shape[1]])}
-        levels["p_pairs"] = np.minimum(np.floor(np.log10(n_twos) / QUANTUM), 254).astype(np.uint8)
-        write_trie(path, levels)
-        trie = open_trie(path)
-        level = {}
-        for name in ("words", "pairs"):
-            width = int(trie[f"{name}_width"].view(np.int64)[0])
-            level[name] = EliasFano(trie[f"{name}_low"].reshape(-1, width), trie[f"{name}_high"])
-        counts, chances = np.append(trie["n_words"].view(np.int64), 0), np.append(trie["p_pairs"], np.uint8(255))
+        write_trie(path, build_trie(first, totals, counts, words, parents))
+        n, found, weights = look_up(open_trie(path), first, words, parents)
+        ends = [np.cumsum([len(x) // 4 for x in rows["n"].str[k]])[:-1] for k in range(order)]
         return pd.DataFrame(
             {
-                "block": rows["block"],
-                "shard": rows["shard"],
-                "n_words": [counts[level["words"].find(x)].tobytes() for x in sent["words"]],
-                "p_pairs": [chances[level["pairs"].find(x)].tobytes() for x in sent["pairs"]],
+                "block": rows["block"].to_numpy(),
+                "shard": rows["shard"].to_numpy(),
+                "n": [planes(x) for x in np.split(n, ends[0])],
+                "chances": list(zip(*([x.tobytes() for x in np.split(f, e)] for f, e in zip(found, ends[1:])))),
+                "weights": list(zip(*([x.tobytes() for x in np.split(w, e)] for w, e in zip(weights, ends)))),
             }
         )
 
@@ -247,20 +362,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
         """Put the shards' answers back in the block's order and add up its texts."""
         np.seterr(over="ignore")
         rows = rows.sort_values(["doc_id", "text"])
-        (words, _, word_at), (twos, _, pair_at), firsts = block_tokens(rows)
+        _, _, paths, real, firsts = block_trie(rows, order, split)
         answers = answers.sort_values("shard")
-        n_words, p_pairs = np.zeros(len(words), np.int64), np.full(len(twos), 255, np.uint8)
-        n_words[by_shard(words, shards)[0]] = np.frombuffer(b"".join(answers["n_words"]), np.int64)
-        p_pairs[by_shard(twos, shards)[0]] = np.frombuffer(b"".join(answers["p_pairs"]), np.uint8)
-
-        seen = n_words[word_at]
+        seen = joined(answers["n"], np.int64)[paths[0][0]]
         alone = (seen + 1) / outcomes
-        end = n_words[np.searchsorted(words, END)]
-        context = np.append(end, seen[:-1])
-        context[firsts[:-1]] = end
-        after = np.where(p_pairs == 255, 0, 10 ** (p_pairs * QUANTUM))[pair_at]
-        after = (after + PRIOR * alone) / (context + PRIOR)
-        total = [np.add.reduceat(x, firsts[:-1]) for x in (np.log10(alone), np.log10(after), (seen > 0).astype(np.int64))]
+        after = alone
+        for k in range(1, order):
+            found, weights = (
+                np.frombuffer(b"".join(answers[c].str[k - 1]), np.uint8) for c in ("chances", "weights")
+            )
+            nodes, parents = paths[k]
+            after = chances(found)[nodes] + chances(weights)[parents] * after
+        total = [
+            np.add.reduceat(x[real], firsts[:-1]) for x in (np.log10(alone), np.log10(after), (seen > 0).astype(np.int64))
+        ]
         return pd.DataFrame(
             {
                 "doc_id": rows["doc_id"],
@@ -275,9 +390,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
     asked = dealt.groupBy("block").applyInPandas(
-        ask, "shard int, block int, words binary, n_words binary, pairs binary, n_pairs binary"
+        ask,
+        "shard int, block int, first binary, totals binary, n array<binary>, words array<binary>, successors array<binary>",
+    )
+    answers = asked.groupBy("shard").applyInPandas(
+        answer, "block int, shard int, n binary, chances array<binary>, weights array<binary>"
     )
-    answers = asked.groupBy("shard").applyInPandas(answer, "block int, shard int, n_words binary, p_pairs binary")
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score,
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
