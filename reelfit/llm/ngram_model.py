@@ -47,6 +47,8 @@ PRIOR = 2.0
 QUANTUM, UNSEEN = 1 / 24, 255
 # Only words with at least this share of all tokens are split, so these are 100,000 at most.
 SPLIT_SHARE = 1e-5
+# Numbers that are looked up at a time.
+FIND_TOGETHER = 1 << 17
 
 
 class EliasFano:
@@ -84,11 +86,12 @@ class EliasFano:
         return wide.view("<u8").ravel()
 
     def find(self, values: np.ndarray) -> np.ndarray:
-        """Place of each value in the sequence, or -1.
+        """Place of each value in the sequence, or -1."""
+        parts = [self._find(values[i : i + FIND_TOGETHER]) for i in range(0, len(values), FIND_TOGETHER)]
+        return np.concatenate([np.zeros(0, np.int32), *parts])
 
-        The high part leads to the numbers that share it, halving to the first
-        of them that is not smaller.
-        """
+    def _find(self, values: np.ndarray) -> np.ndarray:
+        """The high part leads to the numbers that share it, halving to the first not smaller."""
         high = (values >> np.uint64(self.bits)).astype(np.int64)
         low = values & np.uint64((1 << self.bits) - 1)
         first, end = self._start(high), self._start(high + 1)
@@ -103,7 +106,7 @@ class EliasFano:
         hit = np.flatnonzero(first < end)
         hit = hit[self._low(first[hit]) == low[hit]]
         found[hit] = first[hit]
-        return found
+        return found.astype(np.int32)
 
 
 # Place of the n-th zero (from 0) in each byte.
@@ -146,9 +149,11 @@ def distinct(values: np.ndarray, weights: np.ndarray):
     ordered = values[order]
     new = np.ones(len(values), bool)
     new[1:] = ordered[1:] != ordered[:-1]
-    place = np.empty(len(values), np.int64)
-    place[order] = np.cumsum(new) - 1
-    return ordered[new], np.bincount(place, weights, new.sum()).astype(np.int64), place
+    ordered = ordered[new]
+    place = np.empty(len(values), np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
+    del order
+    return ordered, np.bincount(place, weights, len(ordered)).astype(np.int64), place
 
 
 def node_keys(parents: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -157,7 +162,7 @@ def node_keys(parents: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def parents_of(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(32)).astype(np.int64)
+    return (keys >> np.uint64(32)).astype(np.int32)
 
 
 def quantise(chances: np.ndarray) -> np.ndarray:
@@ -165,8 +170,8 @@ def quantise(chances: np.ndarray) -> np.ndarray:
         return np.minimum(np.ceil(-np.log10(chances) / QUANTUM - 1e-9), UNSEEN).astype(np.uint8)
 
 
-def chances(steps: np.ndarray) -> np.ndarray:
-    return np.where(steps == UNSEEN, 0.0, 10.0 ** (-QUANTUM * steps))
+# The chance that each step stands for.
+CHANCES = np.append(10.0 ** (-QUANTUM * np.arange(UNSEEN)), 0.0)
 
 
 def planes(values: np.ndarray) -> bytes:
@@ -219,6 +224,7 @@ def block_trie(rows: pd.DataFrame, order: int, split: tuple[np.ndarray, np.ndarr
     totals[parents[spread]] = occurrences[at]
 
     levels, paths = [(keys, counts)], [(nodes, None)]
+    del before, place
     short = mix(words) >> np.uint64(32)
     for _ in range(1, order):
         keys, counts, nodes = distinct(node_keys(parents, short), learned)
@@ -290,7 +296,7 @@ def look_up(trie: dict[str, np.ndarray], first: np.ndarray, words: list, parents
     for k in range(1, len(words) + 1):
         weights.append(np.append(trie[f"weight{k - 1}"], np.uint8(0))[found])
         context = found[parents[k - 1]]
-        found = np.full(len(context), -1)
+        found = np.full(len(context), -1, np.int32)
         known = np.flatnonzero(context >= 0)
         found[known] = level(k).find(node_keys(context[known], words[k - 1][known]))
         steps.append(np.append(trie[f"chance{k}"], np.uint8(UNSEEN))[found])
@@ -333,7 +339,7 @@ def score_texts(docs: DataFrame, order: int = ORDER, block_tokens: int = BLOCK_T
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
         """One row for each shard, with the n-grams that it keeps."""
         np.seterr(over="ignore")
-        levels, totals, *_ = block_trie(rows.sort_values(["doc_id", "text"]), order, split)
+        levels, totals = block_trie(rows.sort_values(["doc_id", "text"]), order, split)[:2]
         out = pd.DataFrame(shard_requests(levels, totals, shards), columns=["shard", "first", "totals", "n", "words", "successors"])
         return out.assign(block=rows["block"].iloc[0])
 
@@ -343,7 +349,7 @@ def score_texts(docs: DataFrame, order: int = ORDER, block_tokens: int = BLOCK_T
         first, totals = joined(rows["first"], np.uint64), joined(rows["totals"], np.int64)
         counts = [joined(rows["n"].str[k], np.uint32) for k in range(order)]
         words = [joined(rows["words"].str[k], np.uint32) for k in range(order - 1)]
-        parents = [np.repeat(np.arange(len(counts[k])), joined(rows["successors"].str[k], np.uint32)) for k in range(order - 1)]
+        parents = [np.repeat(np.arange(len(counts[k]), dtype=np.int32), joined(rows["successors"].str[k], np.uint32)) for k in range(order - 1)]
         path = f"{folder}/{uuid.uuid4().hex}.arrow"
         write_trie(path, build_trie(first, totals, counts, words, parents))
         n, found, weights = look_up(open_trie(path), first, words, parents)
@@ -362,7 +368,7 @@ def score_texts(docs: DataFrame, order: int = ORDER, block_tokens: int = BLOCK_T
         """Put the shards' answers back in the block's order and add up its texts."""
         np.seterr(over="ignore")
         rows = rows.sort_values(["doc_id", "text"])
-        _, _, paths, real, firsts = block_trie(rows, order, split)
+        paths, real, firsts = block_trie(rows, order, split)[2:]
         answers = answers.sort_values("shard")
         seen = joined(answers["n"], np.int64)[paths[0][0]]
         alone = (seen + 1) / outcomes
@@ -372,7 +378,7 @@ def score_texts(docs: DataFrame, order: int = ORDER, block_tokens: int = BLOCK_T
                 np.frombuffer(b"".join(answers[c].str[k - 1]), np.uint8) for c in ("chances", "weights")
             )
             nodes, parents = paths[k]
-            after = chances(found)[nodes] + chances(weights)[parents] * after
+            after = CHANCES[found[nodes]] + CHANCES[weights[parents]] * after
         total = [
             np.add.reduceat(x[real], firsts[:-1]) for x in (np.log10(alone), np.log10(after), (seen > 0).astype(np.int64))
         ]
