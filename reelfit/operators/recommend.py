@@ -23,15 +23,28 @@ BLOCK_GROWTH = 32
 TIE_DECIMALS = 9
 
 
-def rank_items(model: EffectsModel, catalogue: DataFrame, work: str) -> tuple[DataFrame, int]:
-    """(item_id, score, place): every film with its prediction for a user without effect.
+def predicted_scores(model: EffectsModel, catalogue: DataFrame) -> DataFrame:
+    """(item_id, score): every film with its prediction for a user without effect.
 
-    Places count from 1, greatest score first, ties by item_id; a film listed several times
-    has its greatest score.  The films are sorted in ranges, and a range's places follow on
-    those of the ranges before.  Also returns the number of films.
+    A film listed several times has its greatest score.
     """
     rows = catalogue.select("item_id", "title", "genres", F.lit(None).cast("bigint").alias("user_id"))
-    scores = model.score(rows, keep=["item_id"]).groupBy("item_id").agg(F.max("raw").alias("score"))
+    return model.score(rows, keep=["item_id"]).groupBy("item_id").agg(F.max("raw").alias("score"))
+
+
+def rating_counts(catalogue: DataFrame, ratings: DataFrame) -> DataFrame:
+    """(item_id, score): how many of ``ratings`` each film of the catalogue has."""
+    counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).cast("double").alias("score"))
+    films = catalogue.select("item_id").distinct()
+    return films.join(counts, "item_id", "left").select("item_id", F.coalesce("score", F.lit(0.0)).alias("score"))
+
+
+def rank_items(scores: DataFrame, work: str) -> tuple[DataFrame, int]:
+    """(item_id, score, place): the films of ``scores`` in order, and their number.
+
+    Places count from 1, greatest score first, ties by item_id.  The films are sorted in
+    ranges, and a range's places follow on those of the ranges before.
+    """
     order = ["down", "item_id"]
     ranges = scores.withColumn("down", -F.round("score", TIE_DECIMALS)).repartitionByRange(*order).sortWithinPartitions(*order)
     # Spark numbers the rows of each partition in order, from a multiple of 2**33 on.
@@ -57,11 +70,21 @@ def recommend_items(
     for each user.  Returns user_id, rank (from 1), item_id, raw and pred.  A user with fewer
     unrated films gets them all.
     """
-    ranked, n_items = rank_items(model, catalogue, work)
     user_effects = model.tables[model.effects[1].name].select("user_id", "effect")
     if model.broadcastable(model.effects[1].name):
         user_effects = F.broadcast(user_effects)
-    waiting = users.join(user_effects, "user_id", "left").select("user_id", F.coalesce("effect", F.lit(0.0)).alias("effect"))
+    effects = users.join(user_effects, "user_id", "left").select("user_id", F.coalesce("effect", F.lit(0.0)).alias("effect"))
+    listed = best_unrated(predicted_scores(model, catalogue), ratings, effects, work, per_user)
+    return listed.withColumn("pred", finalize_prediction(F.col("raw")))
+
+
+def best_unrated(scores: DataFrame, ratings: DataFrame, waiting: DataFrame, work: str, per_user: int = 10) -> DataFrame:
+    """The ``per_user`` films with the greatest ``scores`` that each user has not rated.
+
+    ``waiting`` has a row for each user, with the effect that is added to the scores.
+    Returns user_id, rank (from 1), item_id and raw, the sum.
+    """
+    ranked, n_items = rank_items(scores, work)
     lists, size = [], FIRST_BLOCK
     while True:
         block = ranked.filter(F.col("place") <= size)
@@ -84,7 +107,7 @@ def recommend_items(
         raw = F.col("score") + F.col("effect")
         lists.append(
             listed.join(block, "place").select(
-                "user_id", (F.col("before") + 1).alias("rank"), "item_id", raw.alias("raw"), finalize_prediction(raw).alias("pred")
+                "user_id", (F.col("before") + 1).alias("rank"), "item_id", raw.alias("raw")
             )
         )
         waiting = states.filter("not served").select("user_id", "effect")
@@ -96,3 +119,21 @@ def recommend_items(
     for more in lists[1:]:
         result = result.unionByName(more)
     return result
+
+
+def count_hits(listed: DataFrame, later: DataFrame) -> DataFrame:
+    """One row that says how many of the films ``listed`` for users were rated ``later`` by them.
+
+    n_listed, n_hits, hit_users (users with a hit) and mean_rating of the rows behind the hits.
+    """
+    rated = later.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    met = listed.select("user_id", "item_id").join(rated, ["user_id", "item_id"], "left")
+    per_user = met.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("listed"), F.count("n").alias("hits"), F.sum("n").alias("n"), F.sum("s").alias("s")
+    )
+    return per_user.agg(
+        F.coalesce(F.sum("listed"), F.lit(0)).alias("n_listed"),
+        F.coalesce(F.sum("hits"), F.lit(0)).alias("n_hits"),
+        F.count_if(F.col("hits") > 0).alias("hit_users"),
+        (F.sum("s") / F.sum("n")).alias("mean_rating"),
+    )

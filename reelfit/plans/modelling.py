@@ -17,10 +17,10 @@ from reelfit.operators.evaluation import (
     worst_errors,
 )
 from reelfit.operators.penalties import penalised_errors
-from reelfit.operators.recommend import recommend_items
+from reelfit.operators.recommend import best_unrated, count_hits, rating_counts, recommend_items
 from reelfit.plans.common import written_training_rows
 from reelfit.plans.splitting import build_three_way_split, time_holdout_sides
-from reelfit.session import run_folder, write_table
+from reelfit.session import run_folder, write_measured, write_table
 from reelfit.sources.tables import read_catalogue, read_ratings, read_usable_ratings
 
 SCORE_KEEP = ["user_id", "item_id", "rating", "ts", "title", "genres"]
@@ -266,6 +266,29 @@ def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "penalty int, rmse double, best boolean")
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many films recommended from the ratings before 2009 users went on to rate in 2009.
+
+    One row for the model's lists and one for lists of the most rated films, ten films each.
+    """
+    work = run_folder(spark, "backtest")
+    sides = time_holdout_sides(spark, data_dir, work).select("user_id", "item_id", "rating", "ts", "split")
+    before, later = (sides.filter(F.col("split") == side).drop("split") for side in ("train", "holdout"))
+    catalogue = read_catalogue(spark, data_dir)
+    model = fit_effects(write_table(enrich(before, catalogue), f"{work}/rows"), f"{work}/model")
+    users, n_users, _ = write_measured(later.select("user_id").distinct(), f"{work}/users")
+    popular = rating_counts(catalogue, before)
+    lists = {
+        "model": recommend_items(model, catalogue, before, users, f"{work}/model_lists"),
+        "popular": best_unrated(popular, before, users.withColumn("effect", F.lit(0.0)), f"{work}/popular_lists"),
+    }
+    hits = [
+        count_hits(listed, later).select(F.lit(name).alias("list"), F.lit(n_users).cast("bigint").alias("n_users"), "*")
+        for name, listed in lists.items()
+    ]
+    return hits[0].unionByName(hits[1])
+
+
 def recommend_unseen_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten films of the catalogue with the greatest predictions that each user has not rated.
 

@@ -323,15 +323,20 @@ w AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY file_name DESC,
 SELECT file_name, line_no, item_id, title, genres FROM w WHERE k = 1
 """
 
-# Ratings of 2009, after repair, scored by a model fitted on the ratings before.
-TIME_HOLDOUT_SCORED_CTE = (
+# A model fitted on the ratings before 2009, and the ratings of 2009 after repair (hu).
+TIME_HOLDOUT_CTE = (
     EFFECT_CHAIN_CTE.replace(
         f"WITH u AS ({USABLE_RATINGS_SQL})",
         f"WITH u AS (SELECT user_id, item_id, rating, ts FROM ({COLD_START_REPAIR_SQL}) WHERE split = 'train')",
     )
     + f""",
 hu AS (SELECT user_id, item_id, rating, ts FROM ({COLD_START_REPAIR_SQL}) WHERE split = 'holdout'),
-h AS (SELECT hu.user_id, hu.item_id, hu.rating, hu.ts, m.title, m.genres, m.title_len,
+"""
+)
+# The held-out ratings scored by that model.
+TIME_HOLDOUT_SCORED_CTE = (
+    TIME_HOLDOUT_CTE
+    + """h AS (SELECT hu.user_id, hu.item_id, hu.rating, hu.ts, m.title, m.genres, m.title_len,
              m.title_spaces, m.genre_seps, m.year, m.is_multi_genre
       FROM hu LEFT JOIN m ON hu.item_id = m.item_id),"""
     + SCORING_TEMPLATE.format(rows="h")
@@ -388,6 +393,52 @@ placed AS (SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY
 SELECT * FROM placed WHERE rank <= 10
 """
 
+# What users rated in 2009 of the ten best predicted and the ten most rated films they had not rated before.
+RECOMMENDATION_BACKTEST_SQL = TIME_HOLDOUT_CTE + """
+open_films AS (
+  SELECT users.user_id, m.* FROM (SELECT DISTINCT user_id FROM hu) users CROSS JOIN m
+  WHERE NOT EXISTS (SELECT 1 FROM u r WHERE r.user_id = users.user_id AND r.item_id = m.item_id)
+),
+""" + SCORING_TEMPLATE.format(rows="open_films") + """,
+best AS (SELECT user_id, item_id, max(raw) AS raw FROM scored GROUP BY user_id, item_id),
+counts AS (SELECT item_id, count(*) AS n FROM u GROUP BY item_id),
+placed AS (
+  SELECT 'model' AS list, user_id, item_id,
+         row_number() OVER (PARTITION BY user_id ORDER BY round(raw, 9) DESC, item_id) AS rank FROM best
+  UNION ALL
+  SELECT 'popular', user_id, item_id,
+         row_number() OVER (PARTITION BY user_id ORDER BY coalesce(n, 0) DESC, item_id)
+  FROM best LEFT JOIN counts USING (item_id)
+),
+met AS (
+  SELECT list, p.user_id, p.item_id, count(hu.rating) AS n, sum(hu.rating) AS s
+  FROM placed p LEFT JOIN hu ON hu.user_id = p.user_id AND hu.item_id = p.item_id
+  WHERE rank <= 10 GROUP BY ALL
+)
+SELECT list, (SELECT count(DISTINCT user_id) FROM hu) AS n_users, count(user_id) AS n_listed,
+       count(CASE WHEN n > 0 THEN 1 END) AS n_hits, count(DISTINCT CASE WHEN n > 0 THEN user_id END) AS hit_users,
+       sum(s) / sum(n) AS mean_rating
+FROM (VALUES ('model'), ('popular')) lists(list) LEFT JOIN met USING (list) GROUP BY list
+"""
+
+# All ratings with the smallest id of their film; ids that share a title with its year are one film.
+UNIFY_DUPLICATE_FILMS_SQL = r"""
+WITH RECURSIVE titles AS (
+  SELECT DISTINCT item_id, key
+  FROM (SELECT item_id, trim(regexp_replace(lower(title), '[\t-\r ]+', ' ', 'g')) AS key FROM movies)
+  WHERE regexp_matches(key, '\([0-9]{4}\)$')
+),
+links AS (SELECT DISTINCT a.item_id, b.item_id AS other FROM titles a JOIN titles b USING (key)),
+reach AS (
+  SELECT item_id, other FROM links
+  UNION
+  SELECT r.item_id, l.other FROM reach r JOIN links l ON r.other = l.item_id
+),
+films AS (SELECT item_id, min(other) AS film_id FROM reach GROUP BY item_id)
+SELECT user_id, r.item_id, rating, ts, coalesce(film_id, r.item_id) AS film_id
+FROM ratings r LEFT JOIN films f ON r.item_id = f.item_id
+"""
+
 # Rating lines that do not parse, with the first reason that applies.
 RATING_LINES_QUARANTINE_SQL = """
 WITH l AS (SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM rating_lines),

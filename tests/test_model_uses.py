@@ -43,3 +43,16 @@ def test_penalties_match_sql_and_start_with_the_plain_model(spark):
 def test_half_stars_match_sql(spark):
     folder = data_dir("odd")
     assert_same(rows_of(modelling.half_star_confusion(spark, folder)), duck(folder, sql.HALF_STAR_CONFUSION_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_backtest_matches_sql(spark, folder):
+    folder = data_dir(folder)
+    got = rows_of(modelling.recommendation_backtest(spark, folder))
+    assert_same(got, duck(folder, sql.RECOMMENDATION_BACKTEST_SQL))
+    assert len(got) == 2 and all(hit_users <= n_hits <= n_listed for _, _, n_listed, n_hits, hit_users, _ in got)
+
+
+def test_backtest_counts_nothing_without_lists(spark):
+    none = spark.createDataFrame([], "user_id bigint, item_id bigint, rating double")
+    assert rows_of(recommend.count_hits(none, none)) == [(0, 0, 0, None)]
