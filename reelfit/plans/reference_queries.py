@@ -369,17 +369,29 @@ FROM errors
 """
 
 # Delivered ratings scored by the model of the ratings before; their films may be new.
-SCORE_DELIVERY_SQL = EFFECT_CHAIN_CTE + f""",
+SCORED_DELIVERY_CTE = EFFECT_CHAIN_CTE + f""",
 d AS ({INGEST_RATING_LINES_SQL}),
 c AS (SELECT item_id, title, genres FROM ({CATALOGUE_FROM_LINES_LATEST_SQL})),
 films AS (SELECT * FROM c
           UNION ALL SELECT item_id, title, genres FROM movies WHERE item_id NOT IN (SELECT item_id FROM c)),
 dt AS (SELECT d.*, f.* EXCLUDE (item_id)
        FROM d LEFT JOIN ({ITEM_FEATURES_SQL.replace("FROM movies", "FROM films")}) f ON d.item_id = f.item_id),
-""" + SCORING_TEMPLATE.format(rows="dt") + """
+""" + SCORING_TEMPLATE.format(rows="dt")
+SCORE_DELIVERY_SQL = SCORED_DELIVERY_CTE + """
 SELECT file_name, line_no, user_id, item_id, rating, ts, title, genres, raw, pred FROM scored
 """
 
+# How far these predictions are off each month.
+WATCH_STORED_MODEL_SQL = SCORED_DELIVERY_CTE + """
+SELECT CASE WHEN ts BETWEEN 788918400 AND 1262303999
+            THEN CAST(date_trunc('month', DATE '1970-01-01' + CAST(ts // 86400 AS INTEGER)) AS DATE) END AS month,
+       count(*) AS n,
+       count(CASE WHEN user_id NOT IN (SELECT user_id FROM e_user)
+                    OR item_id NOT IN (SELECT item_id FROM e_item) THEN 1 END) AS n_unknown,
+       sqrt(avg((rating - pred) * (rating - pred))) AS rmse, avg(rating - pred) AS mean_error
+FROM scored GROUP BY 1
+"""
+
 # The ten films that each user has not rated and the model predicts the most stars for.
 RECOMMEND_UNSEEN_ITEMS_SQL = EFFECT_CHAIN_CTE + """,
 open_films AS (

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from table_helpers import assert_same, data_dir, duck, rows_of
 
-from reelfit.plans import ingest
+from reelfit.plans import ingest, modelling
 from reelfit.plans import reference_queries as sql
-from reelfit.streaming import archives, items, lines
+from reelfit.sources.tables import read_catalogue
+from reelfit.streaming import archives, items, lines, model_watch
 
 
 def _land(table: str, landing: str, parts: int, upto: int) -> None:
@@ -101,3 +102,28 @@ def test_archives_of_one_file_are_taken_in_slices_by_upload_time(spark, scratch,
     assert all(max(a) <= min(b) for a, b in zip(seen, seen[1:]))
     typed, _ = archives.ingested_archive_ratings(spark, out)
     assert_same(rows_of(typed), rows_of(ingest.ingest_archive_ratings(spark, folder)))
+
+
+def test_monthly_errors_match_sql_across_restarts(spark, scratch):
+    landing, out, cp = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp"
+    os.makedirs(landing)
+    folder = data_dir("sf0.001")
+    stored = modelling.fit_on_training_rows(spark, folder).path
+    films = ingest.catalogue_from_lines_latest(spark, folder), read_catalogue(spark, folder)
+    assert model_watch.monthly_errors(spark, out).isEmpty()
+    _land("rating_lines", landing, 3, 2)
+    model_watch.run_model_watch(spark, landing, stored, films, out, cp, batch_bytes=1)
+    _land("rating_lines", landing, 3, 3)
+    model_watch.run_model_watch(spark, landing, stored, films, out, cp)
+    _drop_last_commit(cp)
+    model_watch.run_model_watch(spark, landing, stored, films, out, cp)
+    want = duck(folder, sql.WATCH_STORED_MODEL_SQL)
+    assert_same(rows_of(model_watch.monthly_errors(spark, out)), want)
+    limit = sorted(r[3] for r in want)[len(want) // 2]
+    flagged = model_watch.monthly_errors(spark, out, limit - 1e-6).filter("refit").count()
+    assert flagged == sum(r[3] > limit - 1e-6 for r in want)
+
+
+def test_months_of_odd_delivered_lines_match_sql(spark):
+    folder = data_dir("odd")
+    assert_same(rows_of(model_watch.watch_stored_model(spark, folder)), duck(folder, sql.WATCH_STORED_MODEL_SQL))
