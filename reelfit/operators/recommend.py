@@ -9,13 +9,13 @@ So only ratings of the best films are moved, and users never meet films they won
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.scoring import finalize_prediction
 from reelfit.operators.effects import EffectsModel
-from reelfit.operators.relational import fits_broadcast
-from reelfit.session import write_measured, write_table
+from reelfit.operators.relational import fits_broadcast, number_rows
+from reelfit.session import write_table
 
 FIRST_BLOCK = 128
 BLOCK_GROWTH = 32
@@ -42,23 +42,11 @@ def rating_counts(catalogue: DataFrame, ratings: DataFrame) -> DataFrame:
 def rank_items(scores: DataFrame, work: str) -> tuple[DataFrame, int]:
     """(item_id, score, place): the films of ``scores`` in order, and their number.
 
-    Places count from 1, greatest score first, ties by item_id.  The films are sorted in
-    ranges, and a range's places follow on those of the ranges before.
+    Places count from 1, greatest score first, ties by item_id.
     """
-    order = ["down", "item_id"]
-    ranges = scores.withColumn("down", -F.round("score", TIE_DECIMALS)).repartitionByRange(*order).sortWithinPartitions(*order)
-    # Spark numbers the rows of each partition in order, from a multiple of 2**33 on.
-    number = F.monotonically_increasing_id()
-    placed = ranges.select(
-        "item_id", "score", F.shiftright(number, 33).alias("range"), number.bitwiseAND((1 << 33) - 1).alias("inside")
-    )
-    placed, n_items, _ = write_measured(placed, f"{work}/scores")
-    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = placed.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
-    starts = sizes.select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    ranked = placed.join(F.broadcast(starts), "range")
-    ranked = ranked.select("item_id", "score", (F.col("start") + F.col("inside") + 1).cast("int").alias("place"))
-    return write_table(ranked, f"{work}/ranking"), n_items
+    scores = scores.withColumn("down", -F.round("score", TIE_DECIMALS))
+    ranked, n_items = number_rows(scores, ["down", "item_id"], "place", work)
+    return ranked.select("item_id", "score", F.col("place").cast("int").alias("place")), n_items
 
 
 def recommend_items(

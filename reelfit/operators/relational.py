@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelfit.session import write_measured, write_table
+
 # Row limit for broadcasting a lookup table whose row count has been measured.
 # Lookup rows are a key and a few numbers, so this bounds the broadcast to
 # some tens of megabytes.
@@ -121,3 +123,24 @@ def filter_by_group_size(df: DataFrame, key: str, more_than: int) -> DataFrame:
     sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("__group_rows"))
     big = sizes.filter(F.col("__group_rows") > more_than).select(key)
     return df.join(big, key, "left_semi")
+
+
+def number_rows(df: DataFrame, order: list[str], name: str, work: str) -> tuple[DataFrame, int]:
+    """Write ``df`` with column ``name``: each row's place, from 1, in the given order.
+
+    The rows are sorted in ranges, and a range's places follow on those of the ranges before,
+    so no task sees all rows.  Also returns the number of rows.
+    """
+    # Spark numbers the rows of each partition in order, from a multiple of 2**33 on.
+    number = F.monotonically_increasing_id()
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = ranges.select(
+        *df.columns, F.shiftright(number, 33).alias("__range"), number.bitwiseAND((1 << 33) - 1).alias("__inside")
+    )
+    placed, rows, _ = write_measured(placed, f"{work}/ranges")
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    starts = sizes.select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+    place = (F.col("__start") + F.col("__inside") + 1).alias(name)
+    # One row for each range.
+    return write_table(placed.join(F.broadcast(starts), "__range").select(*df.columns, place), f"{work}/numbered"), rows

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelfit.operators.effects import EffectsModel, fit_effects
 from reelfit.operators.enrich import enrich
+from reelfit.operators.export import export_tables
 from reelfit.operators.merge import latest_per_key, merge_rating_pairs, newest_ratings, replace_items
 from reelfit.operators.stored import Store
 from reelfit.plans.ingest import catalogue_from_lines_latest, ingest_archive_member, parse_delivery
@@ -81,6 +82,15 @@ def merge_catalogue_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("catalogue")
 
 
+def export_merged_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write ratings and catalogue, with all deliveries merged, as delivery files again.
+
+    The files are written below ``folder`` (by default a new one); returns their lines.
+    """
+    folder = folder or run_folder(spark, "export")
+    return export_tables(merge_rating_deliveries(spark, data_dir), merge_catalogue_deliveries(spark, data_dir), folder)
+
+
 def refresh(store: Store, ratings: list[DataFrame], catalogue: list[DataFrame]) -> EffectsModel:
     """Merge deliveries into the stored tables, refit the model and publish all as one version.
 
