@@ -26,6 +26,7 @@ def stored_rows(spark, job, column: str) -> int:
     [
         (modelling.score_final_predictions, 0),
         (modelling.predict_additive, 0),
+        (modelling.in_sample_ladder, 0),
     ],
 )
 def test_titles_are_stored_no_more_often_than_the_result_needs(spark, job, copies):
