@@ -7,7 +7,7 @@ import pytest
 
 from table_helpers import data_dir
 
-from reelfit.plans import modelling
+from reelfit.plans import modelling, splitting
 from reelfit.plans.common import training_rows
 from reelfit.session import shared_folder
 
@@ -24,6 +24,7 @@ def stored_rows(spark, job, column: str) -> int:
 @pytest.mark.parametrize(
     "job, copies",
     [
+        (splitting.three_way_split, 1),
         (modelling.score_final_predictions, 0),
         (modelling.predict_additive, 0),
         (modelling.in_sample_ladder, 0),
