@@ -30,6 +30,7 @@ def stored_rows(spark, job, column: str) -> int:
         (modelling.model_ladder_in_sample, 0),
         (modelling.model_ladder, 0),
         (modelling.propagate_missing_ladder, 0),
+        (modelling.penalty_search, 0),
         (modelling.score_final_predictions, 0),
         (modelling.predict_additive, 0),
         (modelling.in_sample_ladder, 0),
