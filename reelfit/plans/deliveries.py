@@ -10,6 +10,7 @@ from reelfit.operators.enrich import enrich
 from reelfit.operators.export import export_tables
 from reelfit.operators.merge import latest_per_key, merge_rating_pairs, newest_ratings, replace_items
 from reelfit.operators.stored import Store
+from reelfit.plans.common import joined_films
 from reelfit.plans.ingest import catalogue_from_lines_latest, ingest_archive_member, parse_delivery
 from reelfit.plans.modelling import fit_on_training_rows
 from reelfit.session import run_folder, write_table
@@ -105,8 +106,8 @@ def refresh(store: Store, ratings: list[DataFrame], catalogue: list[DataFrame])
         for delivery in deliveries:
             tables[name] = store.merge(tables[name], delivery, combine)
     work = run_folder(store.spark, "refreshed_model")
-    rows = enrich(store.rows(tables["ratings"]), store.rows(tables["catalogue"]))
-    model = fit_effects(write_table(rows, f"{work}/rating_set"), f"{work}/model")
+    rows = joined_films(store.rows(tables["ratings"]), store.rows(tables["catalogue"]), f"{work}/rating_set")
+    model = fit_effects(rows, f"{work}/model")
     store.publish(**tables, model=model.path)
     return model
 

@@ -7,7 +7,7 @@ import pytest
 
 from table_helpers import data_dir
 
-from reelfit.plans import modelling, splitting
+from reelfit.plans import deliveries, modelling, splitting
 from reelfit.plans.common import training_rows
 from reelfit.session import shared_folder
 
@@ -31,6 +31,7 @@ def stored_rows(spark, job, column: str) -> int:
         (modelling.model_ladder, 0),
         (modelling.propagate_missing_ladder, 0),
         (modelling.penalty_search, 0),
+        (deliveries.refresh_after_deliveries, 0),
         (modelling.score_final_predictions, 0),
         (modelling.predict_additive, 0),
         (modelling.in_sample_ladder, 0),
