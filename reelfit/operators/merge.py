@@ -36,25 +36,24 @@ def upsert_latest(
     return latest_per_key(rows, keys, order)
 
 
-def merge_rating_pairs(current: DataFrame | None, ratings: DataFrame) -> DataFrame:
+def merge_rating_pairs(
+    current: DataFrame | None, ratings: DataFrame, keys: tuple[str, ...] = ("user_id", "item_id")
+) -> DataFrame:
     """Upsert ratings into a table of one row per (user_id, item_id).
 
     The table holds the latest rating and its time (greatest ts, then
     greatest rating) and n_rows, the pair's rows so far.  ``ratings`` are raw
     rows (user_id, item_id, rating, ts); they are reduced per pair first, so
-    only one row per pair and task reaches the shuffle.
+    only one row per pair and task reaches the shuffle.  ``keys`` may name further
+    columns that follow from the pair; rows dealt by one of them are not moved again.
     """
-    updates = ratings.groupBy("user_id", "item_id").agg(
+    updates = ratings.groupBy(*keys).agg(
         F.max(F.struct("ts", "rating")).alias("best"), F.count(F.lit(1)).alias("n_rows")
     )
     if current is not None:
-        updates = updates.unionByName(
-            current.select("user_id", "item_id", F.struct("ts", "rating").alias("best"), "n_rows")
-        )
-    merged = updates.groupBy("user_id", "item_id").agg(
-        F.max("best").alias("best"), F.sum("n_rows").alias("n_rows")
-    )
-    return merged.select("user_id", "item_id", "best.rating", "best.ts", "n_rows")
+        updates = updates.unionByName(current.select(*keys, F.struct("ts", "rating").alias("best"), "n_rows"))
+        updates = updates.groupBy(*keys).agg(F.max("best").alias("best"), F.sum("n_rows").alias("n_rows"))
+    return updates.select(*keys, "best.rating", "best.ts", "n_rows")
 
 
 def newest_ratings(current: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Stored tables that deliveries are merged into, in versions that appear as a whole.
 
 A store is a folder.  Each of its tables is kept in parts by a hash of its keys.  Merging a
-delivery rewrites only the parts that the delivery's keys fall into; a new version lists
+delivery rewrites only the parts that the delivery's keys fall into, and moves only the rows
+whose key values all occur in the delivery; a new version lists
 the new parts beside the untouched ones.  Several tables, and a model fitted on them, can
 be published as one version, with a single small file.  So a reader always sees a complete
 version, and a run that stops midway changes nothing.
@@ -16,11 +17,12 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelfit.session import write_table
+from reelfit.operators.relational import fits_broadcast, lookup
+from reelfit.session import write_measured, write_table
 
 # Rows of one part when a table is created.
 ROWS_PER_PART = 4_000_000
@@ -70,10 +72,17 @@ class Store:
         return self.read(name)
 
     # ------------------------------------------------------------------ tables
-    def create(self, df: DataFrame, keys: list[str], rows_per_part: int = ROWS_PER_PART) -> dict:
-        """Write ``df``, which is read twice, in parts and return its entry for :meth:`publish`."""
+    def create(
+        self, df: DataFrame, keys: list[str], rows_per_part: int = ROWS_PER_PART, reduce: Callable | None = None
+    ) -> dict:
+        """Write ``df``, which is read twice, in parts and return its entry for :meth:`publish`.
+
+        ``reduce`` gets the rows as dealt to their parts, and the columns to group them by; it
+        returns the rows to keep, so that they are moved once for both.
+        """
         table = {"keys": keys, "n_parts": df.count() // rows_per_part + 1, "schema": df.schema.jsonValue(), "parts": {}}
-        return self._written(table, df)
+        dealt = self._dealt(table, df)
+        return self._written(table, reduce(dealt, ["__part", *keys]) if reduce else dealt)
 
     def rows(self, table: dict, parts: list[str] | None = None) -> DataFrame:
         """The rows of an entry, or of some of its parts."""
@@ -86,21 +95,41 @@ class Store:
     def merge(self, table: dict, delivery: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> dict:
         """Merge ``delivery`` into an entry and return the new entry, not yet published.
 
-        ``combine`` gets the present rows of the parts that the delivery falls into, and the
-        delivery; it returns their new rows and must keep to the keys it is given.
+        ``combine`` gets the present rows that share keys with the delivery, perhaps with others,
+        and the delivery; it returns their new rows and must keep to the keys it is given.
         """
         touched = delivery.select(self._part(table).cast("string").alias("part")).distinct().collect()
         if not touched:
             return table
-        return self._written(table, combine(self.rows(table, [r["part"] for r in touched]), delivery))
+        rows, reached = self._reached(table, self.rows(table, [r["part"] for r in touched]), delivery)
+        columns = StructType.fromJson(table["schema"]).names
+        changed = self._dealt(table, combine(rows.filter(reached).select(*columns), delivery))
+        others = rows.filter(~reached).select(*columns).withColumn("__part", self._part(table))
+        return self._written(table, others.unionByName(changed))
+
+    def _reached(self, table: dict, rows: DataFrame, delivery: DataFrame) -> tuple[DataFrame, Column]:
+        """``rows``, with marks, and a condition true for all that share their keys with ``delivery``.
+
+        Each key column is looked up on its own, as its values are far fewer than whole keys.
+        """
+        reached = F.lit(True)
+        for i, key in enumerate(table["keys"]):
+            values, n, _ = write_measured(delivery.select(key).distinct(), f"{self.path}/keys/{uuid.uuid4().hex}")
+            if fits_broadcast(n):
+                rows = lookup(rows, values.withColumn(f"__known_{i}", F.lit(True)), key, n)
+                reached = reached & (F.col(key).isNull() | F.col(f"__known_{i}").isNotNull())
+        return rows, reached
 
     @staticmethod
     def _part(table: dict):
         return F.pmod(F.xxhash64(*table["keys"]), F.lit(table["n_parts"])).cast("int")
 
+    def _dealt(self, table: dict, df: DataFrame) -> DataFrame:
+        return df.withColumn("__part", self._part(table)).repartition("__part")
+
     def _written(self, table: dict, df: DataFrame) -> dict:
         folder = f"{self.path}/parts/{uuid.uuid4().hex}"
-        df.withColumn("__part", self._part(table)).repartition("__part").write.partitionBy("__part").parquet(folder)
+        df.write.partitionBy("__part").parquet(folder)
         parts = self.spark.read.schema("__part int").parquet(folder).distinct().collect()
         new = {str(r["__part"]): f"{folder}/__part={r['__part']}" for r in parts}
         return table | {"parts": table["parts"] | new}

@@ -46,8 +46,9 @@ def catalogue_deliveries(spark: SparkSession, data_dir: str, work: str) -> list[
 def stored_ratings(spark: SparkSession, data_dir: str, store: Store) -> dict:
     """Store the latest rating of each user for each film."""
     rows = read_usable_ratings(spark, data_dir).filter(F.col("ts").isNotNull())
-    latest = merge_rating_pairs(None, rows).select(*RATING_COLUMNS)
-    return store.create(write_table(latest, f"{store.path}/latest"), ["user_id", "item_id"])
+    return store.create(
+        rows, ["user_id", "item_id"], reduce=lambda dealt, keys: merge_rating_pairs(None, dealt, keys).drop("n_rows")
+    )
 
 
 def stored_catalogue(spark: SparkSession, data_dir: str, store: Store) -> dict:

@@ -47,6 +47,23 @@ def test_a_delivery_rewrites_only_the_parts_it_touches(spark, scratch):
     assert store.merge(merged, delivery.limit(0), replace_items) == merged
 
 
+def test_a_merge_moves_only_rows_whose_user_and_film_are_delivered(spark, scratch):
+    # Made-up ratings.
+    current = [(u, i, 3.0, 100) for u in range(20) for i in range(3)] + [(None, 1, 1.0, 1)]
+    store = Store(spark, scratch)
+    table = store.create(spark.createDataFrame(current, RATINGS), ["user_id", "item_id"])
+    moved = []
+
+    def combine(present, delivered):
+        moved.extend((r["user_id"], r["item_id"]) for r in present.collect())
+        return newest_ratings(present, delivered)
+
+    merged = store.merge(table, spark.createDataFrame([(1, 1, 4.0, 101), (7, 2, 1.0, 5)], RATINGS), combine)
+    assert set(moved) == {(1, 1), (1, 2), (7, 1), (7, 2), (None, 1)}
+    want = {(1, 1, 4.0, 101)} | {r for r in current if r[:2] != (1, 1)}
+    assert set(rows_of(store.rows(merged))) == want and store.rows(merged).count() == len(want)
+
+
 def test_a_refresh_that_stops_leaves_the_old_version(spark, scratch, monkeypatch):
     store = Store(spark, scratch)
     ratings = spark.createDataFrame([(1, 1, 3.0, 1), (2, 1, 4.0, 1)], RATINGS)
