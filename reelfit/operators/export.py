@@ -28,20 +28,22 @@ def _as_text(df: DataFrame, column: str) -> Column:
 
 
 def _export(rows: DataFrame, columns: list[str], order: list[str], parse: Callable, name: str, folder: str) -> DataFrame:
-    fields = [_as_text(rows, c) for c in columns]
-    # concat_ws takes the delimiter as plain text.
-    lines = rows.select(*columns, F.concat_ws(FIELD_DELIMITER, *fields).alias("line")).withColumn("read", parse(F.col("line")))
+    # concat_ws takes the delimiter as plain text.  Lines are longer than the values they are
+    # made of, so only values are stored and moved.
+    line = F.concat_ws(FIELD_DELIMITER, *[_as_text(rows, c) for c in columns])
+    checked = rows.select(*columns, line.alias("line")).withColumn("read", parse(F.col("line")))
     same = F.col("read.reason").isNull() & ~F.col("line").rlike(r"[\r\n]")
     for column, kind in rows.select(*columns).dtypes:
         value = F.coalesce(column, F.lit("")) if kind == "string" else F.col(column)
         same = same & value.eqNullSafe(F.col(f"read.{column}"))
-    lines = write_table(lines.select(*order[:-1], "line", same.alias("same")), f"{folder}/steps/{name}")
-    aside = lines.filter("not same").select(F.lit(name).alias("file_name"), "line")
+    checked = write_table(checked.select(*columns, same.alias("same")), f"{folder}/steps/{name}")
+    aside = checked.filter("not same").select(F.lit(name).alias("file_name"), line.alias("line"))
     aside.write.parquet(f"{folder}/quarantine/{name}")
-    numbered, _ = number_rows(lines.filter("same").select(*order), order, "line_no", f"{folder}/steps/{name}_numbered")
+    kept = checked.filter("same").select(*columns)
+    numbered, _ = number_rows(kept, [*order, line], "line_no", f"{folder}/steps/{name}_numbered")
     ordered = numbered.repartitionByRange("line_no").sortWithinPartitions("line_no")
-    ordered.select("line").write.text(f"{folder}/{name}")
-    return numbered.select(F.lit(name).alias("file_name"), "line_no", "line").select(*LINE_COLUMNS)
+    ordered.select(line.alias("line")).write.text(f"{folder}/{name}")
+    return numbered.select(F.lit(name).alias("file_name"), "line_no", line.alias("line")).select(*LINE_COLUMNS)
 
 
 def export_tables(ratings: DataFrame, catalogue: DataFrame, folder: str) -> DataFrame:
@@ -50,7 +52,7 @@ def export_tables(ratings: DataFrame, catalogue: DataFrame, folder: str) -> Data
     Ratings are in the order of user_id and item_id, films in that of item_id; equal ones in
     that of their lines.  Rows that would not read back are in ``quarantine``.
     """
-    lines = _export(ratings, list(RATING_COLUMNS), ["user_id", "item_id", "line"], parse_rating_line, "ratings.dat", folder)
+    lines = _export(ratings, list(RATING_COLUMNS), ["user_id", "item_id"], parse_rating_line, "ratings.dat", folder)
     return lines.unionByName(
-        _export(catalogue, list(CATALOGUE_COLUMNS), ["item_id", "line"], parse_movie_line, "movies.dat", folder)
+        _export(catalogue, list(CATALOGUE_COLUMNS), ["item_id"], parse_movie_line, "movies.dat", folder)
     )

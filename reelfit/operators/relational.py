@@ -125,11 +125,12 @@ def filter_by_group_size(df: DataFrame, key: str, more_than: int) -> DataFrame:
     return df.join(big, key, "left_semi")
 
 
-def number_rows(df: DataFrame, order: list[str], name: str, work: str) -> tuple[DataFrame, int]:
-    """Write ``df`` with column ``name``: each row's place, from 1, in the given order.
+def number_rows(df: DataFrame, order: list[str | Column], name: str, work: str) -> tuple[DataFrame, int]:
+    """``df``, written, with column ``name``: each row's place, from 1, in the given order.
 
     The rows are sorted in ranges, and a range's places follow on those of the ranges before,
-    so no task sees all rows.  Also returns the number of rows.
+    so no task sees all rows.  They are written once, with their places in the range.  Also
+    returns the number of rows.
     """
     # Spark numbers the rows of each partition in order, from a multiple of 2**33 on.
     number = F.monotonically_increasing_id()
@@ -141,6 +142,7 @@ def number_rows(df: DataFrame, order: list[str], name: str, work: str) -> tuple[
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     sizes = placed.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
     starts = sizes.select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+    starts = write_table(starts, f"{work}/starts")
     place = (F.col("__start") + F.col("__inside") + 1).alias(name)
     # One row for each range.
-    return write_table(placed.join(F.broadcast(starts), "__range").select(*df.columns, place), f"{work}/numbered"), rows
+    return placed.join(F.broadcast(starts), "__range").select(*df.columns, place), rows

@@ -40,3 +40,8 @@ def stored_rows(spark, job, column: str) -> int:
 def test_titles_are_stored_no_more_often_than_the_result_needs(spark, job, copies):
     n = training_rows(spark, data_dir("sf0.001")).count()
     assert stored_rows(spark, job, "title") < (copies + 0.5) * n
+
+
+def test_exported_lines_are_stored_as_text_only(spark):
+    n = deliveries.merge_rating_deliveries(spark, data_dir("sf0.001")).count()
+    assert stored_rows(spark, deliveries.export_merged_tables, "line") < n / 2
