@@ -11,6 +11,8 @@ from reelfit.sources.tables import RATING_COLUMNS, on_scale, read_catalogue, rea
 
 # Plausible rating times: 1995-01-01 00:00:00 to 2009-12-31 23:59:59 UTC.
 TS_MIN, TS_MAX = 788918400, 1262303999
+# Ratings that one task of the report groups.
+ROWS_PER_TASK = 250_000
 QUALITY_CHECKS = (
     "total", "null_item", "null_rating", "null_ts", "off_scale", "bad_ts",
     "exact_repeat", "rerate", "orphan_item",
@@ -27,14 +29,16 @@ def rating_quality_report(spark: SparkSession, data_dir: str, limits: dict[str,
     With ``limits`` (check -> most rows allowed) the run fails when a count is over its
     limit; see :func:`gate_quality`.
 
-    One chain of aggregates, each combined partially per task and smaller
-    than the one before: copies per distinct row; per (user, item) the
-    copy-weighted checks, the repeats and the number of distinct times (a
-    pair rated at k distinct times holds k - 1 re-rates); per item the sums,
-    joined to the distinct catalogue ids to count orphans; then one row of
-    totals.  The ratings and the catalogue are each read once.
+    The ratings are dealt out once by (user, item), in portions of about
+    ``ROWS_PER_TASK`` rows, so that a task's memory does not grow with the
+    table.  A chain of aggregates follows, each smaller than the one before:
+    copies per distinct row; per (user, item) the copy-weighted checks, the
+    repeats and the number of distinct times (a pair rated at k distinct
+    times holds k - 1 re-rates); per item the sums, joined to the distinct
+    catalogue ids to count orphans; then one row of totals.
     """
     ratings = read_ratings(spark, data_dir)
+    ratings = ratings.repartition(ratings.count() // ROWS_PER_TASK + 1, "user_id", "item_id")
     per_row = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     copies = F.col("copies")
 

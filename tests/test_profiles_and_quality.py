@@ -91,3 +91,12 @@ def test_unified_ratings_keep_every_row_of_each_source(spark):
     assert by_source.get("archive", 0) == ingest.ingest_archive_ratings(spark, folder).count()
     table = rows_of(unified.filter("source = 'table'").select("user_id", "item_id", "rating", "ts"))
     assert_same(table, duck(folder, sql.USABLE_RATINGS_SQL))
+
+
+def test_quality_report_deals_ratings_out_once_in_small_portions(spark, monkeypatch):
+    folder = data_dir("odd")
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 500)
+    report = quality.rating_quality_report(spark, folder)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
+    assert_same(rows_of(report), duck(folder, sql.RATING_QUALITY_REPORT_SQL))
