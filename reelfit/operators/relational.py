@@ -17,10 +17,11 @@ from reelfit.session import write_measured, write_table
 
 # Row limit for broadcasting a lookup table whose row count has been measured.
 # Lookup rows are a key and a few numbers, so this bounds the broadcast to
-# some tens of megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
+# some hundreds of megabytes, which is less than moving every row of a table
+# that has so many users or films.
+MAX_BROADCAST_ROWS = 5_000_000
 # Byte limit for broadcasting a measured table that also carries text.
-MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+MAX_BROADCAST_BYTES = 512 * 1024 * 1024
 # Bytes a broadcast row takes besides its text: fixed-width fields and row overhead.
 ROW_OVERHEAD_BYTES = 96
 

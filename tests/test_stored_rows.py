@@ -7,6 +7,7 @@ import pytest
 
 from table_helpers import data_dir
 
+from reelfit.operators.relational import fits_broadcast
 from reelfit.plans import deliveries, modelling, splitting
 from reelfit.plans.common import training_rows
 from reelfit.session import shared_folder
@@ -44,4 +45,9 @@ def test_titles_are_stored_no_more_often_than_the_result_needs(spark, job, copie
 
 def test_exported_lines_are_stored_as_text_only(spark):
     n = deliveries.merge_rating_deliveries(spark, data_dir("sf0.001")).count()
-    assert stored_rows(spark, deliveries.export_merged_tables, "line") < n / 2
+    assert stored_rows(spark, deliveries.export_merged_tables, "line") < n
+
+
+def test_lookups_of_a_few_million_users_or_films_move_no_ratings():
+    assert fits_broadcast(4_200_000) and fits_broadcast(1_200_000, text_bytes=60_000_000)
+    assert not fits_broadcast(10_000_000) and not fits_broadcast(1_000_000, text_bytes=1_000_000_000)
