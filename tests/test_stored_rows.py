@@ -43,6 +43,11 @@ def test_titles_are_stored_no_more_often_than_the_result_needs(spark, job, copie
     assert stored_rows(spark, job, "title") < (copies + 0.5) * n
 
 
+def test_split_sizes_are_counted_without_storing_the_labels_of_ratings(spark):
+    n = training_rows(spark, data_dir("sf0.001")).count()
+    assert stored_rows(spark, splitting.split_counts, "outer_moved") < n / 2  # those that have copies are stored
+
+
 def test_exported_lines_are_stored_as_text_only(spark):
     n = deliveries.merge_rating_deliveries(spark, data_dir("sf0.001")).count()
     assert stored_rows(spark, deliveries.export_merged_tables, "line") < n
